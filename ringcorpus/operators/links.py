@@ -178,20 +178,24 @@ def filter_robots(candidates: DataFrame, robots: DataFrame, agent: str = "*") ->
 def fetch_from_archive(requests: DataFrame, archive: DataFrame, col: str = "url") -> DataFrame:
     """Answer each requested URL from the captured site: a 3xx with a
     ``location`` header is followed once; only 2xx answers pass.
-    Returns the request columns plus final_url, status and html."""
+    Returns the request columns plus final_url, status, html and the
+    ``date`` header text of the final response."""
     a = archive.select(
         F.col("url").alias("_a_url"), F.col("status").alias("_s1"), F.col("html").alias("_h1"),
         F.try_element_at("headers", F.lit("location")).alias("_loc"),
+        F.try_element_at("headers", F.lit("date")).alias("_d1"),
     )
     first = requests.join(a, requests[col] == a["_a_url"])
     redirect = F.col("_s1").between(300, 399) & F.col("_loc").isNotNull()
-    b = archive.select(F.col("url").alias("_b_url"), F.col("status").alias("_s2"), F.col("html").alias("_h2"))
+    b = archive.select(F.col("url").alias("_b_url"), F.col("status").alias("_s2"), F.col("html").alias("_h2"),
+                       F.try_element_at("headers", F.lit("date")).alias("_d2"))
     second = first.join(b, redirect & (first["_loc"] == b["_b_url"]), "left")
     final_url = F.when(redirect, F.col("_b_url")).otherwise(F.col(col))
     status = F.when(redirect, F.col("_s2")).otherwise(F.col("_s1"))
     html = F.when(redirect, F.col("_h2")).otherwise(F.col("_h1"))
+    date = F.when(redirect, F.col("_d2")).otherwise(F.col("_d1"))
     out = second.select(*[F.col(c) for c in requests.columns], final_url.alias("final_url"),
-                        status.alias("status"), html.alias("html"))
+                        status.alias("status"), html.alias("html"), date.alias("date"))
     return out.filter(F.col("final_url").isNotNull() & ok_status(F.col("status")))
 
 
