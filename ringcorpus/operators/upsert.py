@@ -47,8 +47,9 @@ def upsert_fields(target: DataFrame, updates: DataFrame, now: _dt.datetime, key:
     return both.select(key, *cols, stamp_col)
 
 
-def replace_by_key(target: DataFrame, fresh: DataFrame, key: str = "url") -> DataFrame:
-    """Rows of ``target`` whose key occurs in ``fresh`` are replaced by all of
-    ``fresh``'s rows for that key (which may be none)."""
-    keys = fresh.select(key).distinct()
-    return target.join(keys, key, "left_anti").unionByName(fresh.select(*target.columns))
+def replace_by_key(target: DataFrame, fresh: DataFrame, key="url") -> DataFrame:
+    """Rows of ``target`` whose key (a column or a list of columns) occurs in
+    ``fresh`` are replaced by all of ``fresh``'s rows for that key."""
+    cols = [key] if isinstance(key, str) else list(key)
+    keys = fresh.select(*cols).distinct()
+    return target.join(keys, cols, "left_anti").unionByName(fresh.select(*target.columns))
