@@ -215,3 +215,12 @@ def extractive_answers(spark: SparkSession, root: str) -> DataFrame:
 def scan_docs(spark: SparkSession, root: str) -> DataFrame:
     """url and text of the clean-document store ('' for missing text)."""
     return scan_clean_docs(spark, root)
+
+
+def approximate_vector_search(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest chunks for every cached query vector from the byte-quantised
+    index scan with exact rescoring."""
+    vecs = read_table(spark, root, "query_vectors", ["req_id", "vector"])
+    ks = _requests(spark, root, ["req_id", "k"])
+    queries = vecs.join(ks, "req_id", "left").select("req_id", "vector", F.coalesce("k", F.lit(Q.DEFAULT_K)).alias("k"))
+    return Q.approximate_vector_search(queries, _chunks(spark, root))

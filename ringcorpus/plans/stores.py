@@ -197,3 +197,10 @@ def export_clean_sample(spark: SparkSession, root: str, n: int = 3, out: str | N
     staged = spark.read.parquet(f"{folder}/_staged")
     S.write_lines(staged.coalesce(1).select("line"), f"{folder}/sample", mode="overwrite")
     return staged
+
+
+def near_duplicate_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of clean documents whose shingle sets are at least 80% alike."""
+    from ringcorpus.operators.similar import near_duplicate_pairs
+
+    return near_duplicate_pairs(read_table(spark, root, "clean_docs", ["url", "text"]))
