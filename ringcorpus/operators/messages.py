@@ -5,9 +5,11 @@ noted."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringcorpus.operators.ordered import PIECES, ROWS_PER_RANGE, OrderedGroups
+
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -91,27 +93,32 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
-def message_lag(messages: DataFrame) -> DataFrame:
+def message_lag(messages: DataFrame, rows_per_range: int = ROWS_PER_RANGE, pieces: int = PIECES) -> DataFrame:
     """Per shard: messages, first/last offset, out-of-order messages (older
     than an earlier offset's newest time), redelivered messages and the
-    largest backward time gap in seconds (batch only)."""
-    w = Window.partitionBy("shard").orderBy("msg_offset", "msg_id").rowsBetween(Window.unboundedPreceding, -1)
-    src = messages.select("msg_id", "shard", "msg_offset", "msg_ts", value_key(F.col("value")).alias("vkey"))
-    with_prev = src.withColumn("prev_max", F.max("msg_ts").over(w))
+    largest backward time gap in seconds (batch only).
+
+    A shard holds a large share of the stream, so the running newest time is
+    scanned in ranges of offsets. A message is redelivered unless it is the
+    first delivery of its payload, so a shard's redeliveries are its
+    messages less the first deliveries it carries; no per-message join."""
+    src = messages.select("msg_id", "shard", "msg_offset", "msg_ts")
+    scan = OrderedGroups.split(src, "shard", ["msg_offset", "msg_id"], F.col("msg_offset"),
+                               rows_per_range=rows_per_range, pieces=pieces)
+    with_prev = scan.preceding_max("msg_ts", "prev_max").result()
     late = F.col("prev_max").isNotNull() & (F.col("msg_ts") < F.col("prev_max"))
     gap = F.when(late, (F.unix_micros("prev_max") - F.unix_micros("msg_ts")) / F.lit(1e6))
-    firsts = src.groupBy("vkey").agg(F.min(F.struct("msg_ts", "msg_id")).alias("f")).select(
-        "vkey", F.col("f.msg_id").alias("first_id"))
-    marked = with_prev.join(firsts, "vkey").select(
-        "shard", "msg_offset", late.alias("late"), gap.alias("gap"), (F.col("msg_id") != F.col("first_id")).alias("redelivered")
-    )
-    return marked.groupBy("shard").agg(
+    per_shard = with_prev.groupBy("shard").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
-        F.count(F.when(F.col("late"), F.lit(1))).alias("out_of_order"),
-        F.count(F.when(F.col("redelivered"), F.lit(1))).alias("redelivered"),
-        F.coalesce(F.max("gap"), F.lit(0.0)).cast("double").alias("max_delay_s"),
+        F.count(F.when(late, F.lit(1))).alias("out_of_order"),
+        F.coalesce(F.max(gap), F.lit(0.0)).cast("double").alias("max_delay_s"),
+    )
+    firsts = first_deliveries(messages).groupBy("shard").agg(F.count(F.lit(1)).alias("_firsts"))
+    return per_shard.join(firsts, "shard", "left").select(
+        "shard", "messages", "first_offset", "last_offset", "out_of_order",
+        (F.col("messages") - F.coalesce("_firsts", F.lit(0))).alias("redelivered"), "max_delay_s",
     )
 
 

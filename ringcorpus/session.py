@@ -60,14 +60,19 @@ def build_session(master: str = "local[*]", app_name: str = "ringcorpus",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in local tests, a new private folder is
-    made and registered as the checkpoint folder."""
+    A local-mode session that names none (a test or a laptop run) gets a new
+    private folder, registered as its checkpoint folder. On a cluster a
+    machine-local folder would be lost with its executor, so a cluster
+    session without the setting is an error."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage; "
+                             "jobs write snapshots and crawl rounds there")
         configured = tempfile.mkdtemp(prefix="ringcorpus-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
