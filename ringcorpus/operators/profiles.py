@@ -135,13 +135,67 @@ def profile_records(profiles: DataFrame) -> DataFrame:
     return profiles.select("url", "record", nums[0].alias("wins"), nums[1].alias("losses"), nums[2].alias("draws"))
 
 
+def clean_weight_class(c: F.Column) -> F.Column:
+    """Weight class text without its label ('Division:', 'Weight class')
+    and outer white space; null when nothing is left."""
+    ws = WHITESPACE_CLASS
+    wc = F.regexp_replace(c, rf"(?i)^{ws}*(?:division|weight class){ws}*:?{ws}*", "")
+    wc = F.regexp_replace(wc, rf"^{ws}+|{ws}+$", "")
+    return F.when(wc != "", wc)
+
+
 def roster_counts(profiles: DataFrame) -> DataFrame:
     """Athletes per cleaned weight class and country (nulls are groups)."""
     ws = WHITESPACE_CLASS
-    wc = F.regexp_replace("weight_class", rf"(?i)^{ws}*(?:division|weight class){ws}*:?{ws}*", "")
-    wc = F.regexp_replace(wc, rf"^{ws}+|{ws}+$", "")
     country = F.regexp_replace("country", rf"^{ws}+|{ws}+$", "")
     src = profiles.select(
-        F.when(wc != "", wc).alias("weight_class"), F.when(country != "", country).alias("country")
+        clean_weight_class(F.col("weight_class")).alias("weight_class"), F.when(country != "", country).alias("country")
     )
     return src.groupBy("weight_class", "country").agg(F.count(F.lit(1)).alias("athletes"))
+
+
+# How a fight ended, from its free-text method: (class, case-insensitive
+# pattern), tried in this order; a method matching none is 'other', and a
+# missing or blank one 'unknown'.
+METHOD_CLASSES = [
+    ("no_contest", r"no contest|\bnc\b"),
+    ("disqualification", r"\bdq\b|disqualif"),
+    ("decision", r"decision"),
+    ("submission", r"submission|choke|armbar|triangle|kimura|guillotine"),
+    ("ko_tko", r"\bt?ko\b|knockout|punch|kick|strike|elbow|knee|ground and pound|stoppage"),
+]
+
+
+def method_class(method: F.Column) -> F.Column:
+    """Class of a fight's method text (see ``METHOD_CLASSES``)."""
+    blank = method.isNull() | (F.regexp_replace(method, WHITESPACE_CLASS + "+", "") == "")
+    out = F.when(blank, F.lit("unknown"))
+    for name, pattern in METHOD_CLASSES:
+        out = out.when(method.rlike(f"(?i){pattern}"), F.lit(name))
+    return out.otherwise(F.lit("other"))
+
+
+def finish_methods(profiles: DataFrame) -> DataFrame:
+    """weight_class, method_class, fights, athletes, avg_round, share: how
+    the fights listed on stored profiles ended, per cleaned weight class.
+    ``athletes`` counts profiles listing such a fight, ``avg_round`` is the
+    mean of the first number in the round text, and ``share`` is the part
+    of the class's listed fights. Aggregated map-side first, so a large
+    class costs no more than a small one."""
+    fights = profiles.select(
+        "url", clean_weight_class(F.col("weight_class")).alias("weight_class"), F.explode("fights").alias("f"))
+    rnd = F.regexp_extract(F.col("f.round"), r"([0-9]+)", 1)
+    src = fights.select(
+        "url", "weight_class", method_class(F.col("f.method")).alias("method_class"),
+        F.when(rnd != "", rnd.try_cast("int")).alias("rnd"),
+    )
+    per = src.groupBy("weight_class", "method_class").agg(
+        F.count(F.lit(1)).alias("fights"),
+        F.count_distinct("url").alias("athletes"),
+        F.avg("rnd").alias("avg_round"),
+    )
+    total = F.sum("fights").over(Window.partitionBy("weight_class"))
+    return per.select(
+        "weight_class", "method_class", "fights", "athletes", F.round("avg_round", 6).alias("avg_round"),
+        F.round(F.col("fights") / total, 6).alias("share"),
+    )

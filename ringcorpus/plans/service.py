@@ -13,7 +13,7 @@ from ringcorpus.operators import answers as A
 from ringcorpus.operators import profiles as P
 from ringcorpus.operators import search as Q
 from ringcorpus.operators import traffic as TR
-from ringcorpus.session import DEFAULT_NOW, work_path
+from ringcorpus.session import DEFAULT_NOW, materialize, work_path
 from ringcorpus.sources.tables import read_table, scan_clean_docs
 
 REQUEST_COLUMNS = ["req_id", "ts", "client", "route", "q", "k", "url", "page_limit", "page_skip",
@@ -63,6 +63,12 @@ def profile_records(spark: SparkSession, root: str) -> DataFrame:
     return P.profile_records(_profiles(spark, root))
 
 
+def finish_methods_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """How listed fights ended (KO/TKO, submission, decision, ...) per
+    weight class, from the stored profiles' fight lists."""
+    return P.finish_methods(read_table(spark, root, "athlete_profiles", ["url", "weight_class", "fights"]))
+
+
 def roster_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored athletes per cleaned weight class and country."""
     return P.roster_counts(_profiles(spark, root))
@@ -153,9 +159,11 @@ def tiered_search(requests: DataFrame, vectors: DataFrame, docs: DataFrame, chun
     vec_hits = Q.vector_search(embedded.select("req_id", "vector", "k"), chunks).select(
         "req_id", F.lit("vector").alias("tier"), "rank", "score", "url", "chunk_id", "text")
     rest = requests.join(vectors.select("req_id"), "req_id", "left_anti")
-    text_hits = Q.text_search(rest, docs).select(
+    # Keyword hits are both returned and used to find the unanswered
+    # requests, so they are computed once.
+    text_hits = materialize(Q.text_search(rest, docs).select(
         "req_id", F.lit("text").alias("tier"), "rank", "score", "url",
-        F.lit(None).cast("int").alias("chunk_id"), "text")
+        F.lit(None).cast("int").alias("chunk_id"), "text"))
     unanswered = rest.join(text_hits.select("req_id").distinct(), "req_id", "left_anti")
     regex_hits = Q.regex_search(unanswered, docs, with_errors=False).select(
         "req_id", F.lit("regex").alias("tier"), "rank", "score", "url",

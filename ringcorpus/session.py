@@ -94,3 +94,11 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else os.path.abspath(path)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from
+    there: a table that several parts of one plan read is computed once,
+    and a lost executor does not take it with it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
