@@ -48,15 +48,16 @@ def list_profiles(requests: DataFrame, profiles: DataFrame, default_limit: int =
     limit). Profiles are numbered once in url order; each request is expanded
     into the position blocks its window covers and equi-joined on the block,
     so no request is paired with profiles outside its window's blocks."""
-    numbered = ordered_positions(profiles.select("url", "name"), "url", "gpos")
+    profiles = profiles.select("url", "name")
+    total = F.lit(profiles.count()).cast("long")
+    numbered = ordered_positions(profiles, "url", "gpos")
     numbered = numbered.withColumn("block", F.floor((F.col("gpos") - 1) / POSITION_BLOCK))
-    total = numbered.agg(F.max("gpos").alias("total"))
     req = requests.select(
         "req_id",
         F.coalesce("page_limit", F.lit(default_limit)).cast("long").alias("lim"),
         F.coalesce("page_skip", F.lit(0)).cast("long").alias("skip"),
-    ).crossJoin(F.broadcast(total))
-    last = F.when(F.col("lim") == 0, F.col("total")).otherwise(F.least(F.col("skip") + F.col("lim"), F.col("total")))
+    )
+    last = F.when(F.col("lim") == 0, total).otherwise(F.least(F.col("skip") + F.col("lim"), total))
     req = req.withColumn("last", last).filter(F.col("last") > F.col("skip"))
     blocks = req.select(
         "req_id", "skip", "last",
