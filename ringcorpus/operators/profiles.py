@@ -107,11 +107,15 @@ def head_to_head(profiles: DataFrame) -> DataFrame:
     keyed_fights = fights.withColumn("k", name_key(F.col("opponent")))
     names = profiles.select("url", name_key(F.col("name")).alias("k")).filter(F.col("k").isNotNull())
     per_key = names.groupBy("k").agg(F.count(F.lit(1)).alias("candidates"), F.min("url").alias("_one"))
-    return keyed_fights.join(per_key, "k", "left").select(
-        "url", "pos", "opponent",
-        F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"),
-        F.when(F.col("candidates") == 1, F.col("_one")).alias("opponent_url"),
-    )
+    out = ["url", "pos", "opponent", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"),
+           F.when(F.col("candidates") == 1, F.col("_one")).alias("opponent_url")]
+    # Fights without an opponent name match nothing; they skip the join so
+    # that a common blank name does not gather in one task.
+    named = keyed_fights.filter(F.col("k").isNotNull()).join(per_key, "k", "left").select(*out)
+    unnamed = keyed_fights.filter(F.col("k").isNull()).select(
+        "url", "pos", "opponent", F.lit(0).cast("long").alias("candidates"),
+        F.lit(None).cast("string").alias("opponent_url"))
+    return named.unionByName(unnamed)
 
 
 def _blank(c: F.Column) -> F.Column:
