@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringcorpus.functions.columns import tokens, utc_day
+from ringcorpus.operators.ordered import PIECES, ROWS_PER_RANGE, OrderedGroups
 
 LIMITED_ROUTES = ("/fighters", "/fighter", "/search", "/qa")
 QUOTA_LIMIT = 60
@@ -82,3 +83,41 @@ def quota_offenders(windows: DataFrame, n: int = 10) -> DataFrame:
     w = Window.partitionBy("day").orderBy(F.desc("excess"), F.asc("client"))
     ranked = per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "client", "excess", "windows_over", "requests")
+
+
+SESSION_GAP_MINUTES = 30
+SEARCH_ROUTES = ("/search", "/qa")
+
+
+def client_sessions(requests: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
+                    rows_per_range: int = ROWS_PER_RANGE, pieces: int = PIECES) -> DataFrame:
+    """client, session (1-based), session_start, session_end, requests,
+    searches (search and QA requests), routes (distinct), duration_s: the
+    request log cut into sessions per client, a new session starting at a
+    client's first request and after every pause of ``gap_minutes`` or more.
+    Requests are ordered by ts, then req_id.
+
+    One address sends a large share of the log, so each client's requests
+    are scanned in ranges of time (``OrderedGroups``): the session starts
+    are marked against the previous request and numbered by a running
+    count, and sessions are then plain partial aggregates."""
+    src = requests.select("client", "ts", "req_id", "route")
+    scan = OrderedGroups.split(src, "client", ["ts", "req_id"], F.unix_micros("ts"),
+                               rows_per_range=rows_per_range, pieces=pieces).previous("ts", "prev_ts")
+    gap = F.lit(gap_minutes * 60_000_000)
+    starts = scan.df.withColumn("_start", (
+        F.col("prev_ts").isNull() | (F.unix_micros("ts") - F.unix_micros("prev_ts") >= gap)).cast("long"))
+    numbered = scan.with_table(starts).running_sum("_start", "session").result()
+    sessions = numbered.groupBy("client", "session").agg(
+        F.min("ts").alias("session_start"),
+        F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("route").isin(*SEARCH_ROUTES), F.lit(1))).alias("searches"),
+        F.count_distinct("route").alias("routes"),
+    )
+    return sessions.select(
+        "client", F.col("session").cast("int").alias("session"), "session_start", "session_end", "requests",
+        "searches", "routes",
+        ((F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1e6)).alias("duration_s"),
+    )
+

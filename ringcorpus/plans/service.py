@@ -91,6 +91,12 @@ def distinct_clients_daily(spark: SparkSession, root: str) -> DataFrame:
     return TR.distinct_clients_daily(_requests(spark, root, ["ts", "route", "client"]))
 
 
+def client_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per-client sessions of the request log (30 minutes of inactivity
+    ends a session) with their size, searches and routes."""
+    return TR.client_sessions(_requests(spark, root, ["client", "ts", "req_id", "route"]))
+
+
 def top_query_terms(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The n query terms used by most search and QA requests."""
     return TR.top_query_terms(_requests(spark, root, ["route", "q", "client"]), n)
