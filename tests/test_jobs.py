@@ -1,7 +1,8 @@
 """Jobs without a SQL statement, checked against direct computations in
 Python over the same tables or by reading their output back: the keyword
 index, latency quantiles, feeds and messages, the clean-document sample,
-exact duplicate groups, appended raw rows and unanswered searches."""
+exact duplicate groups, appended raw rows, unanswered searches, the link
+graph and the crawl frontier."""
 
 from __future__ import annotations
 
@@ -17,7 +18,7 @@ import pytest
 
 from ringcorpus.functions import html as H
 from ringcorpus.operators import search as Q
-from ringcorpus.plans import service, stores
+from ringcorpus.plans import service, site, stores
 
 SCALES = ["sf0.01", "odd"]
 
@@ -179,3 +180,56 @@ def _scratch():
     import tempfile
 
     return tempfile.mkdtemp(prefix="run-")
+
+
+def _canonical(url):
+    """Fragment dropped, scheme and authority lower-cased, query parameters
+    sorted as whole strings."""
+    from urllib.parse import urlsplit
+
+    parts = urlsplit(url)
+    head = f"{parts.scheme.lower()}:" + (f"//{parts.netloc.lower()}" if parts.netloc or url.split(":", 1)[1].startswith("//") else "")
+    head += parts.path
+    return head + ("?" + "&".join(sorted(parts.query.split("&"))) if parts.query else "")
+
+
+def _archive_links(root):
+    """(page url, resolved target) for every anchor of the 2xx pages."""
+    from urllib.parse import urljoin
+
+    rows = _sql(root, "site_archive", "select url, html from {t} where status between 200 and 299")
+    out = []
+    for url, html in rows:
+        for href, _, _ in H.anchors(H.parse(html)):
+            out.append((url, href.strip(" \t\n\r\x0c"), urljoin(url, href.strip(" \t\n\r\x0c"))))
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_link_graph_and_broken_links_match_direct_counts(spark, data_dir, scale):
+    from urllib.parse import urlsplit
+
+    root = _root(data_dir, scale)
+    status = dict(_sql(root, "site_archive", "select url, status from {t}"))
+    counts = Counter()
+    for src, _, target in _archive_links(root):
+        host = (urlsplit(target).hostname or "").lower()
+        if host == "cagehub.test" or host.endswith(".cagehub.test"):
+            counts[(src, _canonical(target))] += 1
+    want = {(s, d, n, status.get(d)) for (s, d), n in counts.items()}
+    got = {tuple(r) for r in site.link_graph_edges(spark, root).select("src", "dst", "links", "dst_status").collect()}
+    assert got == want
+    broken = {e for e in want if e[3] is None or not 200 <= e[3] <= 299}
+    got_broken = {tuple(r) for r in site.broken_links(spark, root).select("src", "dst", "links", "dst_status").collect()}
+    assert got_broken == broken
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_frontier_keeps_unseen_canonical_profile_links(spark, data_dir, scale):
+    root = _root(data_dir, scale)
+    seen = {_canonical(u) for (u,) in _sql(root, "raw_pages", "select url from {t}")}
+    counts = Counter(_canonical(t) for _, href, t in _archive_links(root) if "/athlete/" in href)
+    want = {(u, n) for u, n in counts.items() if u not in seen}
+    got = {tuple(r) for r in site.dedup_frontier(spark, root).select("url", "sources").collect()}
+    assert got == want
+
