@@ -2,7 +2,7 @@
 Python over the same tables or by reading their output back: the keyword
 index, latency quantiles, feeds and messages, the clean-document sample,
 exact duplicate groups, appended raw rows, unanswered searches, the link
-graph and the crawl frontier."""
+graph, the crawl frontier and the batch upkeep of both page stores."""
 
 from __future__ import annotations
 
@@ -233,3 +233,51 @@ def test_frontier_keeps_unseen_canonical_profile_links(spark, data_dir, scale):
     got = {tuple(r) for r in site.dedup_frontier(spark, root).select("url", "sources").collect()}
     assert got == want
 
+
+
+def _latest_html(root):
+    """url -> html ('' for null) of its latest raw row; None when two
+    different rows share the latest instant (either may win)."""
+    fetches = defaultdict(list)
+    for url, ts, html in _sql(root, "raw_pages", "select url, fetched_at, html from {t}"):
+        fetches[url].append((ts, html or ""))
+    out = {}
+    for url, rows in fetches.items():
+        top = max(ts for ts, _ in rows)
+        htmls = {h for ts, h in rows if ts == top}
+        out[url] = htmls.pop() if len(htmls) == 1 else None
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_processed_stores_equal_direct_upserts(spark, data_dir, scale):
+    from ringcorpus.session import DEFAULT_NOW
+
+    root = _root(data_dir, scale)
+    now = DEFAULT_NOW.replace(tzinfo=None)
+    latest = _latest_html(root)
+    report = {}
+    out = os.path.join(_scratch(), "processed")
+    docs = {r.url: r for r in stores.process_raw_pages(spark, root, out=out, report=report).collect()}
+    assert report["raw_rows"] == _sql(root, "raw_pages", "select count(*) from {t}")[0][0]
+    old = {u: (t, ts) for u, t, ts in _sql(root, "clean_docs", "select url, text, updated_at from {t}")}
+    assert set(docs) == set(old) | set(latest)
+    for url, row in docs.items():
+        if url in latest:
+            assert row.updated_at.replace(tzinfo=None) == now
+            if latest[url] is not None:
+                assert row.text == H.clean_text(H.parse(latest[url]))
+        else:
+            assert row.text == old[url][0]
+    from ringcorpus.sources.sinks import SnapshotStore
+
+    profiles = {r.url: r for r in SnapshotStore(spark, os.path.join(out, "athlete_profiles")).read().collect()}
+    old_names = dict(_sql(root, "athlete_profiles", "select url, name from {t}"))
+    assert set(profiles) == set(old_names) | set(latest)
+    for url, row in profiles.items():
+        if url in latest and latest[url] is not None:
+            want = H.profile(H.parse(latest[url]))
+            assert (row.name, row.weight_class, row.country, len(row.fights)) == (
+                want["name"], want["weight_class"], want["country"], len(want["fights"]))
+        elif url not in latest:
+            assert row.name == old_names[url]
