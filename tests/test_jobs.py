@@ -2,7 +2,8 @@
 Python over the same tables or by reading their output back: the keyword
 index, latency quantiles, feeds and messages, the clean-document sample,
 exact duplicate groups, appended raw rows, unanswered searches, the link
-graph, the crawl frontier and the batch upkeep of both page stores."""
+graph, the crawl frontier, the batch upkeep of both page stores and an
+unlimited crawl of the captured site."""
 
 from __future__ import annotations
 
@@ -18,7 +19,7 @@ import pytest
 
 from ringcorpus.functions import html as H
 from ringcorpus.operators import search as Q
-from ringcorpus.plans import service, site, stores
+from ringcorpus.plans import crawl, service, site, stores
 
 SCALES = ["sf0.01", "odd"]
 
@@ -281,3 +282,84 @@ def test_processed_stores_equal_direct_upserts(spark, data_dir, scale):
                 want["name"], want["weight_class"], want["country"], len(want["fights"]))
         elif url not in latest:
             assert row.name == old_names[url]
+
+
+def _in_domain(url):
+    from urllib.parse import urlsplit
+
+    host = (urlsplit(url).hostname or "").lower()
+    return host == "cagehub.test" or host.endswith(".cagehub.test")
+
+
+def _seed_url(url):
+    u = url.strip()
+    m = re.match(r"^([A-Za-z][A-Za-z0-9+.\-]*://)([^/?#]*)(.*)$", u)
+    return _canonical(m.group(1).lower() + m.group(2).lower() + m.group(3)) if m else u
+
+
+def test_unlimited_crawl_matches_a_direct_breadth_first_search(spark, data_dir):
+    """Breadth-first search in Python over the captured site, with the
+    robots verdicts of every possible request taken from the robots job."""
+    from urllib.parse import urljoin
+
+    from ringcorpus.operators import links as L
+
+    root = _root(data_dir, "sf0.01")
+    archive = {u: (s, h, html) for u, s, h, html in _sql(root, "site_archive", "select url, status, headers, html from {t}")}
+    seeds = {_seed_url(u) for (u,) in _sql(root, "crawl_seeds", "select url from {t}")}
+
+    def expand(page, html):
+        anchors = H.anchors(H.parse(html))
+        out = [(_canonical(urljoin(page, h.strip(" \t\n\r\x0c"))), "profile") for h, _, _ in anchors if "/athlete/" in h]
+        marked = [h for h, classes, rel in anchors if "pager__item--next" in classes or rel == "next"]
+        if marked and marked[0] != "":
+            out.append((_canonical(urljoin(page, marked[0].strip(" \t\n\r\x0c"))), "listing"))
+        return out
+
+    def fetch(url):
+        got = archive.get(url)
+        if got is None:
+            return None
+        status, headers, html = got
+        location = dict(headers or {}).get("location")
+        if 300 <= status <= 399 and location is not None:
+            final = archive.get(location)
+            return (location, final[2]) if final and 200 <= final[0] <= 299 else None
+        return (url, html) if 200 <= status <= 299 else None
+
+    candidates = set(seeds)
+    for url, (_, _, html) in archive.items():
+        candidates.update(u for u, _ in expand(url, html))
+    rules = L.robots_rules(spark.read.parquet(os.path.join(root, "robots_files.parquet")))
+    verdicts = dict(L.robots_verdicts(spark.createDataFrame([(u,) for u in candidates], "url string"), rules)
+                    .select("url", "allowed").collect())
+
+    def allowed(url):
+        return _in_domain(url) and verdicts[url]
+
+    requested = {u: ("listing", 0) for u in seeds if allowed(u)}
+    fetched = set()
+    frontier = dict(requested)
+    while frontier:
+        found = {}
+        for url, (kind, depth) in frontier.items():
+            got = fetch(url)
+            if got is None:
+                continue
+            fetched.add(url)
+            if kind != "listing":
+                continue
+            for target, tkind in expand(*got):
+                if target in requested or not allowed(target):
+                    continue
+                best = found.get(target)
+                if best is None or (depth + 1, tkind) < (best[1], best[0]):
+                    found[target] = (tkind, depth + 1)
+        requested.update(found)
+        frontier = found
+    want = {(u, k, d, u in fetched) for u, (k, d) in requested.items()}
+    depths = crawl.crawl_depths(spark, root, out=os.path.join(_scratch(), "crawl"))
+    got = {tuple(r) for r in depths.select("url", "kind", "depth", "fetched").collect()}
+    assert got == want
+    assert any(d > 2 for _, _, d, _ in want)
+
