@@ -2,8 +2,8 @@
 Python over the same tables or by reading their output back: the keyword
 index, latency quantiles, feeds and messages, the clean-document sample,
 exact duplicate groups, appended raw rows, unanswered searches, the link
-graph, the crawl frontier, the batch upkeep of both page stores and an
-unlimited crawl of the captured site."""
+graph, the crawl frontier, the batch upkeep of both page stores, an
+unlimited crawl of the captured site, the extraction jobs and embeddings."""
 
 from __future__ import annotations
 
@@ -363,3 +363,43 @@ def test_unlimited_crawl_matches_a_direct_breadth_first_search(spark, data_dir):
     assert got == want
     assert any(d > 2 for _, _, d, _ in want)
 
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_extraction_jobs_equal_the_parser_page_by_page(spark, data_dir, scale):
+    """Every extraction job returns, per captured page, what the parser
+    gives for that page alone: the pandas UDF plumbing loses, reorders or
+    mixes nothing."""
+    root = _root(data_dir, scale)
+    pages = {u: H.parse(h) for u, h in _sql(root, "site_archive", "select url, html from {t}")}
+    profiles = {u: H.profile(p) for u, p in pages.items()}
+
+    text = {r.url: r.text for r in site.clean_pages(spark, root).collect()}
+    assert text == {u: H.clean_text(p) for u, p in pages.items()}
+    names = {r.url: r.name for r in site.extract_headings(spark, root).collect()}
+    assert names == {u: p["name"] for u, p in profiles.items()}
+    country = {r.url: r.country for r in site.extract_country(spark, root).collect()}
+    assert country == {u: p["country"] for u, p in profiles.items()}
+    fields = ["nickname", "weight_class", "record", "stance", "reach", "height", "dob"]
+    labels = {r.url: tuple(r[f] for f in fields) for r in site.extract_labels(spark, root).collect()}
+    assert labels == {u: tuple(p[f] for f in fields) for u, p in profiles.items()}
+    rows = {(r.url, r.pos, r.opponent, r.method, r.round, r.time) for r in site.extract_fight_rows(spark, root).collect()}
+    assert rows == {(u, i, f["opponent"], f["method"], f["round"], f["time"])
+                    for u, p in profiles.items() for i, f in enumerate(p["fights"])}
+    full = {r.url: len(r.fights) for r in site.extract_profiles(spark, root).collect()}
+    assert full == {u: len(p["fights"]) for u, p in profiles.items()}
+
+
+def test_embedded_chunks_are_unit_vectors_one_per_chunk(spark, data_dir):
+    import math
+
+    from ringcorpus.plans import index
+
+    root = _root(data_dir, "sf0.01")
+    chunks = {(r.url, r.chunk_id) for r in index.chunk_documents(spark, root).collect()}
+    first = {(r.url, r.chunk_id): list(r.vector) for r in index.embed_chunks(spark, root).collect()}
+    again = {(r.url, r.chunk_id): list(r.vector) for r in index.embed_chunks(spark, root).collect()}
+    assert set(first) == chunks and first == again
+    for v in first.values():
+        assert len(v) == 3072
+        assert abs(math.sqrt(sum(x * x for x in v)) - 1.0) < 1e-4
