@@ -152,20 +152,22 @@ def url_path_query(url: F.Column) -> F.Column:
 BROADCAST_RULES = 1_000_000
 
 
-def robots_verdicts(candidates: DataFrame, rules: DataFrame, agent: str = "*", col: str = "url") -> DataFrame:
+def robots_verdicts(candidates: DataFrame, rules: DataFrame, agent: str = "*", col: str = "url",
+                    small_rules: bool | None = None) -> DataFrame:
     """``col`` and ``allowed`` for every candidate URL under the rules of
     ``agent`` (longest matching rule wins, Allow wins ties, no rule allows).
     Candidates join their host's rules on origin. Most candidates of a crawl
     share one origin, so a shuffle join would put them in one task; the
     rules are broadcast when their counted size allows, and otherwise left
-    to a shuffle join whose hot origin adaptive execution splits."""
+    to a shuffle join whose hot origin adaptive execution splits. A caller
+    that has already sized the rules passes ``small_rules``."""
     r = rules.filter(F.col("agent") == agent).filter(F.col("path") != "").select(
         "origin", "kind", "path", F.length("path").alias("rule_len")
     ).withColumn("rx", _rule_regex(F.col("path")))
     c = candidates.select(F.col(col).alias("_u")).distinct().select(
         "_u", url_origin(F.col("_u")).alias("origin"), url_path_query(F.col("_u")).alias("_pq")
     )
-    small = r.count() <= BROADCAST_RULES
+    small = r.count() <= BROADCAST_RULES if small_rules is None else small_rules
     joined = c.join(F.broadcast(r) if small else r, "origin", "left")
     hit = F.col("rx").isNotNull() & F.coalesce(F.expr("_pq rlike rx"), F.lit(False))
     matched = F.when(hit, F.struct("rule_len", (F.col("kind") == "allow").alias("allow")))
