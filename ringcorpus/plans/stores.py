@@ -58,6 +58,11 @@ def profile_history(spark: SparkSession, root: str) -> DataFrame:
     return R.profile_history(_raw(spark, root))
 
 
+def weight_class_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Athletes' moves between weight classes across their profile versions."""
+    return R.weight_class_changes(R.profile_history(_raw(spark, root)))
+
+
 def recrawl_candidates(spark: SparkSession, root: str, now: _dt.datetime = DEFAULT_NOW,
                        max_age_days: int = 14) -> DataFrame:
     """Pages whose latest fetch failed or is older than max_age_days."""

@@ -5,6 +5,8 @@ methods and round texts without a number."""
 from __future__ import annotations
 
 import re
+
+import pytest
 from collections import defaultdict
 
 from ringcorpus.operators import profiles as P
@@ -67,3 +69,59 @@ def test_finish_methods_match_direct_computation(spark):
     assert light["decision"].fights == 3 and light["unknown"].fights == 2
     none = {r.method_class for r in got.collect() if r.weight_class is None}
     assert none == {"disqualification", "no_contest", "ko_tko", "other"}
+
+
+def test_weight_class_moves_between_profile_versions(spark):
+    """Made-up pages of one athlete whose division label changes form,
+    disappears for a fetch and then changes class twice."""
+    import datetime as dt
+
+    from ringcorpus.operators import raw as R
+
+    t0 = dt.datetime(2026, 1, 1)
+    u = "https://www.site.test/athlete/a"
+    pages = [
+        (u, t0, "<h1>A</h1><p>Division: Lightweight</p>"),
+        (u, t0 + dt.timedelta(days=1), "<h1>A</h1><p>Weight class: Lightweight</p>"),
+        (u, t0 + dt.timedelta(days=2), "<h1>A</h1>"),
+        (u, t0 + dt.timedelta(days=3), "<h1>A</h1><p>Division: Welterweight</p>"),
+        (u, t0 + dt.timedelta(days=4), "<h1>A</h1><p>Division: Lightweight</p>"),
+        ("https://www.site.test/athlete/b", t0, "<h1>B</h1><p>Division: Flyweight</p>"),
+    ]
+    raw = spark.createDataFrame([(url, "", 200, ts, html, "scrapy") for url, ts, html in pages],
+                                "url string, title string, status int, fetched_at timestamp, html string, source string")
+    history = R.profile_history(raw)
+    want = [(u, t0 + dt.timedelta(days=3), "Welterweight", "Lightweight"),
+            (u, t0 + dt.timedelta(days=4), "Lightweight", "Welterweight")]
+    got = sorted((r.url, r.changed_at, r.to_class, r.from_class)
+                 for r in R.weight_class_changes(history).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_weight_class_moves_match_the_version_history(spark, data_dir, scale):
+    import os
+
+    from ringcorpus.plans import stores
+
+    root = os.path.join(data_dir, scale)
+    history = stores.profile_history(spark, root).collect()
+
+    def clean(wc):
+        if wc is None:
+            return None
+        return re.sub(r"(?i)^\s*(?:division|weight class)\s*:?\s*", "", wc).strip() or None
+
+    by_url = defaultdict(list)
+    for r in history:
+        if clean(r.weight_class) is not None:
+            by_url[r.url].append((r.version, r.valid_from, clean(r.weight_class)))
+    want = set()
+    for url, rows in by_url.items():
+        rows.sort()
+        for (_, _, a), (_, ts, b) in zip(rows, rows[1:]):
+            if a != b:
+                want.add((url, ts, a, b))
+    got = {tuple(r) for r in stores.weight_class_changes(spark, root)
+           .select("url", "changed_at", "from_class", "to_class").collect()}
+    assert got == want
