@@ -1,13 +1,14 @@
 """Fight outcomes per weight class, against a direct computation over
 built profiles that include missing classes, empty fight lists, blank
-methods and round texts without a number."""
+methods and round texts without a number; and weight class moves across
+profile versions, on built pages and against the version history."""
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 import pytest
-from collections import defaultdict
 
 from ringcorpus.operators import profiles as P
 
