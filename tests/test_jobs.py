@@ -3,7 +3,8 @@ Python over the same tables or by reading their output back: the keyword
 index, latency quantiles, feeds and messages, the clean-document sample,
 exact duplicate groups, appended raw rows, unanswered searches, the link
 graph, the crawl frontier, the batch upkeep of both page stores, an
-unlimited crawl of the captured site, the extraction jobs and embeddings."""
+unlimited crawl of the captured site, the extraction jobs, embeddings and
+regex hits."""
 
 from __future__ import annotations
 
@@ -403,3 +404,28 @@ def test_embedded_chunks_are_unit_vectors_one_per_chunk(spark, data_dir):
     for v in first.values():
         assert len(v) == 3072
         assert abs(math.sqrt(sum(x * x for x in v)) - 1.0) < 1e-4
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_regex_hits_are_the_first_matching_urls(spark, data_dir, scale):
+    """Patterns made of word characters, spaces and . * + ? mean the same
+    in Java and Python; for those, each request's hits are the first k
+    documents in url order whose text matches, ignoring case."""
+    root = _root(data_dir, scale)
+    docs = sorted(_sql(root, "clean_docs", "select url, text from {t} where text is not null"),
+                  key=lambda r: r[0].encode("utf-8"))
+    reqs = _sql(root, "api_requests",
+                "select req_id, q, coalesce(k, 5) from {t} where route = '/search' and q is not null")
+    simple = re.compile(r"^[\w .*+?]*$")
+    want = {}
+    for rid, q, k in reqs:
+        if not simple.match(q) or re.search(r"[*+?]{2}|^[*+?]| [*+?]", q):
+            continue
+        rx = re.compile(q, re.IGNORECASE)
+        want[rid] = [u for u, t in docs if rx.search(t)][:max(k, 0)]
+    got = defaultdict(list)
+    for r in service.regex_search(spark, root).filter("error is null").orderBy("req_id", "rank").collect():
+        got[r.req_id].append(r.url)
+    assert want
+    for rid, urls in want.items():
+        assert got.get(rid, []) == urls, rid
