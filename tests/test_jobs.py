@@ -3,8 +3,8 @@ Python over the same tables or by reading their output back: the keyword
 index, latency quantiles, feeds and messages, the clean-document sample,
 exact duplicate groups, appended raw rows, unanswered searches, the link
 graph, the crawl frontier, the batch upkeep of both page stores, an
-unlimited crawl of the captured site, the extraction jobs, embeddings and
-regex hits."""
+unlimited crawl of the captured site, the extraction jobs, embeddings,
+regex hits and exact vector hits."""
 
 from __future__ import annotations
 
@@ -429,3 +429,32 @@ def test_regex_hits_are_the_first_matching_urls(spark, data_dir, scale):
     assert want
     for rid, urls in want.items():
         assert got.get(rid, []) == urls, rid
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_vector_hits_equal_a_numpy_ranking(spark, data_dir, scale):
+    import numpy as np
+
+    root = _root(data_dir, scale)
+    chunks = []
+    for cid, url, n, vec in _sql(root, "doc_chunks", "select id, url, chunk_id, vector from {t}"):
+        if vec is None or len(vec) != 3072:
+            continue
+        v = np.array([np.nan if x is None else x for x in vec], dtype=np.float64)
+        if not np.all(np.isfinite(v)) or not np.any(v != 0):
+            continue
+        chunks.append((cid, url, n, v / np.linalg.norm(v)))
+    ks = dict(_sql(root, "api_requests", "select req_id, k from {t}"))
+    want = {}
+    for rid, vec in _sql(root, "query_vectors", "select req_id, vector from {t}"):
+        q = np.array(vec, dtype=np.float64)
+        if len(q) != 3072 or not np.any(q != 0):
+            continue
+        q = q / np.linalg.norm(q)
+        k = ks.get(rid) if ks.get(rid) is not None else 5
+        scored = sorted(((-float(c[3] @ q), c[1], c[2], c[0]) for c in chunks))
+        want[rid] = [(cid, round(-s, 6)) for s, _, _, cid in scored[:k]]
+    got = defaultdict(list)
+    for r in service.vector_search(spark, root).orderBy("req_id", "rank").collect():
+        got[r.req_id].append((r.id, round(r.score, 6)))
+    assert dict(got) == {r: v for r, v in want.items() if v}
