@@ -4,7 +4,7 @@ index, latency quantiles, feeds and messages, the clean-document sample,
 exact duplicate groups, appended raw rows, unanswered searches, the link
 graph, the crawl frontier, the batch upkeep of both page stores, an
 unlimited crawl of the captured site, the extraction jobs, embeddings,
-regex hits and exact vector hits."""
+regex hits, exact vector hits and model answers."""
 
 from __future__ import annotations
 
@@ -458,3 +458,32 @@ def test_vector_hits_equal_a_numpy_ranking(spark, data_dir, scale):
     for r in service.vector_search(spark, root).orderBy("req_id", "rank").collect():
         got[r.req_id].append((r.id, round(r.score, 6)))
     assert dict(got) == {r: v for r, v in want.items() if v}
+
+
+def test_model_answers_follow_their_prompts_and_cite_the_vector_hits(spark, data_dir):
+    """A made-up model that fails its first call and then answers with the
+    length of each prompt: one answer per embedded question, equal to the
+    model's answer to that question's prompt, with the vector hits cited
+    in rank order."""
+    root = _root(data_dir, "sf0.01")
+    calls = {"n": 0}
+
+    def flaky_model(prompts, temperature):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("made-up outage")
+        return [f"{len(p)} chars at {temperature}" for p in prompts]
+
+    prompts = {r.req_id: r.prompt for r in service.build_prompts(spark, root).collect()}
+    answers = service.answer_questions(spark, root, generator=flaky_model,
+                                       out=os.path.join(_scratch(), "answers")).collect()
+    assert {r.req_id for r in answers} == set(prompts)
+    for r in answers:
+        assert r.answer == f"{len(prompts[r.req_id])} chars at 0.2"
+    questions = service._embedded(spark, root, "/qa")
+    hits = Q.vector_search(questions.select("req_id", "vector", "k"), service._chunks(spark, root))
+    cited = defaultdict(list)
+    for h in hits.orderBy("req_id", "rank").collect():
+        cited[h.req_id].append((h.url, h.score))
+    for r in answers:
+        assert [(c.url, c.score) for c in r.citations] == cited.get(r.req_id, [])
