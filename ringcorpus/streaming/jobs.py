@@ -24,7 +24,7 @@ from ringcorpus.plans.index import VectorIndex
 from ringcorpus.session import DEFAULT_NOW, work_path
 from ringcorpus.sources import sinks as S
 from ringcorpus.sources.tables import read_table
-from ringcorpus.streaming.runner import file_stream, run_each_batch, run_to_files, table_stream
+from ringcorpus.streaming.runner import run_each_batch, run_to_files, table_stream
 
 VERSION_KEY = ["msg_ts", "shard", "msg_offset"]
 
