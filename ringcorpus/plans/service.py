@@ -184,6 +184,20 @@ def search_requests(spark: SparkSession, root: str) -> DataFrame:
     return tiered_search(reqs, vecs, _docs(spark, root), _chunks(spark, root))
 
 
+def search_tiers_daily(spark: SparkSession, root: str) -> DataFrame:
+    """day, tier, requests: per UTC day, the search requests answered by the
+    vector, text or regex tier, and those answered by none ('none')."""
+    from ringcorpus.functions.columns import utc_day
+
+    log = _requests(spark, root, ["req_id", "ts", "route", "q", "k"])
+    reqs = Q.search_requests_of(log)
+    vecs = read_table(spark, root, "query_vectors", ["req_id", "vector"])
+    tiers = tiered_search(reqs, vecs, _docs(spark, root), _chunks(spark, root)).select("req_id", "tier").distinct()
+    days = log.filter((F.col("route") == "/search") & F.col("q").isNotNull()).select("req_id", utc_day(F.col("ts")).alias("day"))
+    return days.join(tiers, "req_id", "left").groupBy("day", F.coalesce("tier", F.lit("none")).alias("tier")).agg(
+        F.count(F.lit(1)).alias("requests"))
+
+
 def zero_result_queries(spark: SparkSession, root: str) -> DataFrame:
     """Search queries the tiered search cannot answer, by normalised text."""
     log = _requests(spark, root, ["req_id", "ts", "client", "route", "q", "k"])

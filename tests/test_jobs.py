@@ -4,7 +4,7 @@ index, latency quantiles, feeds and messages, the clean-document sample,
 exact duplicate groups, appended raw rows, unanswered searches, the link
 graph, the crawl frontier, the batch upkeep of both page stores, an
 unlimited crawl of the captured site, the extraction jobs, embeddings,
-regex hits, exact vector hits and model answers."""
+regex hits, exact vector hits, model answers and search tiers per day."""
 
 from __future__ import annotations
 
@@ -487,3 +487,14 @@ def test_model_answers_follow_their_prompts_and_cite_the_vector_hits(spark, data
         cited[h.req_id].append((h.url, h.score))
     for r in answers:
         assert [(c.url, c.score) for c in r.citations] == cited.get(r.req_id, [])
+
+
+def test_search_tiers_per_day_count_every_request_once(spark, data_dir):
+    root = _root(data_dir, "sf0.01")
+    tier = {r.req_id: r.tier for r in service.search_requests(spark, root).select("req_id", "tier").distinct().collect()}
+    rows = _sql(root, "api_requests",
+                "select req_id, cast(ts as date) from {t} where route = '/search' and q is not null")
+    want = Counter((day, tier.get(rid, "none")) for rid, day in rows)
+    got = {(r.day, r.tier): r.requests for r in service.search_tiers_daily(spark, root).collect()}
+    assert got == dict(want)
+    assert sum(got.values()) == len(rows)
