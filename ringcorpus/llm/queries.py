@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringcorpus.llm import byte_bpe, language_kernel, shingle_join
+from ringcorpus.llm import byte_bpe, decontaminate, language_kernel, personal_data, shingle_join
 from ringcorpus.llm.documents import fold, read
 
 
@@ -31,3 +31,21 @@ def document_tokens(spark: SparkSession, root: str, ranks: str | None = None) ->
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the least id it is linked with, directly or through others, by common shingles."""
     return shingle_join.similar_components(read(spark, root, "documents", "doc_id", "text"), words=4, percent=85)
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts of well-formed data by kind, and all spans to redact."""
+    docs = read(spark, root, "documents", "doc_id", "text")
+    find = personal_data.personal_spans(personal_data.train(docs))
+    found = docs.select("doc_id", find(F.col("text")).alias("spans"))
+    certain = F.filter("spans", lambda s: s["score"] == 1)
+    kinds = F.transform(certain, lambda s: s["kind"])
+    count = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *count, F.sha2(personal_data.span_text(certain), 256).alias("base_sha256"), personal_data.span_text(F.col("spans")).alias("spans"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of a benchmark item in a document: the words in common and where it stands."""
+    find = decontaminate.benchmark_overlaps(read(spark, root, "benchmark", "item_id", "text"))
+    docs = read(spark, root, "documents", "doc_id", "text")
+    return docs.select("doc_id", F.explode(find(F.col("text"))).alias("passage")).select("doc_id", "passage.*")

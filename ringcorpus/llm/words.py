@@ -32,8 +32,9 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of each text; null texts have none. ``lower`` ignores the case of A to Z."""
+def split_words(texts: pa.Array, lower: bool = False, plain: bool = False) -> Words:
+    """The words of each text; null texts have none. ``lower`` ignores the case of A to Z; ``plain``
+    also takes ASCII punctuation and control characters for white space."""
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
@@ -43,9 +44,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
         lengths = np.where(np.asarray(texts.is_valid()), np.diff(offsets), 0)
         data = np.concatenate([data[a: a + n] for a, n in zip(offsets, lengths)] or [data])
         offsets = starts_of(lengths)
-    if lower:
+    if lower or plain:
         table = np.arange(256, dtype=np.uint8)
         table[65:91] += 32
+        if plain:
+            table[[i for i in range(128) if not chr(i).isalnum()]] = 32
         data = table[data]
     inside = (data != 32) & ((data < 9) | (data > 13))
     first = np.zeros(len(data) + 1, bool)
