@@ -58,16 +58,21 @@ def unit_rows(held: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit(held: np.ndarray, labels: list[str], landmarks: int, ridge: float) -> dict:
-    """Weights for each bin and language, and the sharpness that fits the labels best."""
+def fit(packed: np.ndarray, labels: list[str], landmarks: int, ridge: float) -> dict:
+    """Weights for each bin and language, and the sharpness that fits the labels best.
+
+    ``packed`` has the presence rows as bits; few of them are spread out at a time."""
     names = sorted(set(labels))
     target = np.array([names.index(x) for x in labels])
-    rows = unit_rows(held)
-    chosen = rows[np.random.default_rng(0).permutation(len(rows))[:landmarks]]
+
+    def spread(bits: np.ndarray) -> np.ndarray:
+        return unit_rows(np.unpackbits(bits, axis=1).view(bool))
+
+    chosen = spread(packed[np.random.default_rng(0).permutation(len(packed))[:landmarks]])
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     good = values > 1e-6 * values.max()
     root = vectors[:, good] / np.sqrt(values[good])
-    features = (rows @ chosen.T) @ root
+    features = np.concatenate([spread(packed[k: k + 128]) @ chosen.T for k in range(0, len(packed), 128)]) @ root
     signs = np.where(target[:, None] == np.arange(len(names)), 1.0, -1.0)
     weights = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ signs)
     margins = features @ weights
@@ -99,7 +104,7 @@ def predict(model: dict | None, texts: list[str | None]) -> tuple[list[str], np.
     return names, scores
 
 
-def train(rows: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id", fit_rows: int = 3000, landmarks: int = 384, ridge: float = 0.1) -> dict | None:
+def train(rows: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id", fit_rows: int = 3000, landmarks: int = 256, ridge: float = 0.1) -> dict | None:
     """Learn from a bounded sample of the labelled rows: about ``fit_rows`` of them, balanced
     over the languages. Only their presence rows (some 7 kB each) come to the driver."""
 
@@ -110,8 +115,8 @@ def train(rows: DataFrame, text: str = "text", label: str = "lang", key: str = "
     found = sorted((r[0], bytes(r[1])) for r in sample.select("label", F.arrow_udf(packed, "binary")("text")).collect())
     if not found:
         return None
-    held = np.unpackbits(np.frombuffer(b"".join(bits for _, bits in found), np.uint8).reshape(len(found), -1), axis=1)
-    return fit(held.astype(bool), [label for label, _ in found], landmarks, ridge)
+    held = np.frombuffer(b"".join(bits for _, bits in found), np.uint8).reshape(len(found), -1)
+    return fit(held, [label for label, _ in found], landmarks, ridge)
 
 
 def identify(rows: DataFrame, model: dict | None, text: str = "text", out: str = "language") -> DataFrame:
