@@ -37,7 +37,7 @@ def labelled_sample(rows: DataFrame, label: str, key: str, size: int) -> DataFra
     return rows.where(F.pmod(F.xxhash64(key), F.lit(BUCKETS)) < F.element_at(F.create_map(*share), F.col(label)))
 
 
-def chunks(texts: list, rows: int = 256, size: int = 2_000_000) -> Iterator[list]:
+def chunks(texts: list, rows: int = 128, size: int = 500_000) -> Iterator[list]:
     """Consecutive parts of a list of texts, each of few rows and of bounded size but for single long texts."""
     part, held = [], 0
     for text in texts:

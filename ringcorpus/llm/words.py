@@ -65,7 +65,7 @@ def split_words(texts: pa.Array, lower: bool = False, plain: bool = False) -> Wo
     return Words(hashes, counts, begins, ends, data)
 
 
-def slices(texts: pa.Array, size: int = 8_000_000) -> Iterator[tuple[int, pa.Array]]:
+def slices(texts: pa.Array, size: int = 2_000_000) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of a column with at most ``size`` bytes, or one longer text; with their positions."""
     lengths = texts.cast(pa.large_binary())
     offsets = np.frombuffer(lengths.buffers()[1], np.int64)[lengths.offset: lengths.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
