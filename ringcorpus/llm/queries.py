@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringcorpus.llm import byte_bpe, decontaminate, language_kernel, personal_data, shingle_join
+from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, language_kernel, licenses, personal_data, shingle_join
 from ringcorpus.llm.documents import fold, read
 
 
@@ -49,3 +49,22 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     find = decontaminate.benchmark_overlaps(read(spark, root, "benchmark", "item_id", "text"))
     docs = read(spark, root, "documents", "doc_id", "text")
     return docs.select("doc_id", F.explode(find(F.col("text"))).alias("passage")).select("doc_id", "passage.*")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors of largest inner product for every fiftieth vector."""
+    return ball_tree.nearest(read(spark, root, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 50 == 0)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named or quoted in every document, and where their names stand."""
+    found = licenses.license_places(read(spark, root, "documents", "doc_id", "text"))
+    names = F.filter("places", lambda p: p["base"])
+    starts = F.transform(names, lambda p: p["start"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    return found.select("doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(names).alias("base_labels"), labels(F.col("places")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"))
