@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, language_kernel, licenses, personal_data, shingle_join
+from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, language_kernel, licenses, personal_data, shingle_join, toxicity
 from ringcorpus.llm.documents import fold, read
 
 
@@ -68,3 +68,12 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
                         labels(names).alias("base_labels"), labels(F.col("places")).alias("labels"),
                         F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    docs, part = read(spark, root, "documents", "doc_id", "text"), fold("doc_id", 5)
+    labelled = docs.where(part != 0).join(read(spark, root, "labels", "doc_id", "toxic"), "doc_id")
+    find = toxicity.toxic_passages(toxicity.train(labelled, calibrates=part == 4))
+    found = docs.select("doc_id", (part == 0).alias("held_out"), find(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), F.size("found.passages").alias("n_passages"))

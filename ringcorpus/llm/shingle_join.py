@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ringcorpus.llm.components import connected
-from ringcorpus.llm.ragged import mix, starts_of
+from ringcorpus.llm.ragged import distinct, mix, starts_of
 from ringcorpus.llm.words import runs, slices, split_words
 from ringcorpus.session import materialize
 
@@ -41,13 +41,7 @@ GROUP = 16
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, text after text, and how many each has."""
-    hashes, counts = runs(split_words(texts, lower=True), words, short=True)
-    row = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-    order = np.argsort(row << np.uint64(44) | hashes >> np.uint64(20))
-    hashes, row = hashes[order], row[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
-    return hashes[new], np.bincount(row[new].astype(np.int64), minlength=len(counts))
+    return distinct(*runs(split_words(texts, lower=True), words, short=True))
 
 
 def size_classes(percent: int, most: int) -> list[tuple[int, int, int]]:
