@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, language_kernel, licenses, personal_data, shingle_join, toxicity
+from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, language_kernel, licenses, personal_data, repeated_text, shingle_join, toxicity
 from ringcorpus.llm.documents import fold, read
 
 
@@ -77,3 +77,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     find = toxicity.toxic_passages(toxicity.train(labelled, calibrates=part == 4))
     found = docs.select("doc_id", (part == 0).alias("held_out"), find(F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), F.size("found.passages").alias("n_passages"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has."""
+    left = repeated_text.without_repeats(read(spark, root, "documents", "doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
