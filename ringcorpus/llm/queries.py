@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, language_kernel, licenses, personal_data, repeated_text, shingle_join, toxicity
+from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, language_kernel, language_model, licenses, personal_data, repeated_text, shingle_join, toxicity
 from ringcorpus.llm.documents import fold, read
 
 
@@ -83,3 +83,11 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one has."""
     left = repeated_text.without_repeats(read(spark, root, "documents", "doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is, by word counts and by the language model of six sevenths of them."""
+    docs = read(spark, root, "documents", "doc_id", "text").withColumnRenamed("doc_id", "id")
+    model, counts = language_model.train(docs.where(fold("id", 7) != 2))
+    found = language_model.document_scores(docs, model, counts)
+    return found.select(F.col("id").alias("doc_id"), (fold("id", 7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(int(model["tokens"])).cast("long").alias("train_tokens"), "base_score", "score")
