@@ -48,7 +48,7 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         least = np.minimum(least[:-held], least[held:]) if len(least) > held else least[:0]
         held *= 2
     anchors = np.minimum(least[at], least[at + wanted - held]) if len(at) else least[:0]
-    return rolling(words.hashes, length)[at], anchors, row[at], place[at]
+    return rolling(words.hashes, length)[at], mix(anchors), row[at], place[at]  # mixed, as minima are all small
 
 
 def spans(rows: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
