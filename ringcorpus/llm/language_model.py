@@ -27,8 +27,8 @@ from ringcorpus.session import materialize
 #: Ids 0 and 1 of the vocabulary stand for any other word and for the end of a text.
 OTHER, END = 0, 1
 CLASSES, WIDTH, HIDDEN = 48, 48, 32
-#: Frequent words whose counts travel with the model.
-FREQUENT = 100_000
+#: Words that make up at least one in so many travel with the model, so there are at most as many.
+FREQUENT = 1_000_000
 
 
 def word_counts(rows: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def train(rows: DataFrame, fit_rows: int = 1500, fit_words: int = 400_000) -> tu
     by a hash of their id, of which at most ``fit_words`` words are used."""
     counts = materialize(word_counts(rows))
     texts, (kinds, total) = rows.count(), counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    top = sorted(counts.where(F.col("n") * FREQUENT >= total).where("n > 1").collect(), key=lambda r: (-r[1], r[0]))
     words, seen = np.array([int(r[0]) % 2**64 for r in top], np.uint64), np.array([r[1] for r in top], np.int64)
     ids = np.where(np.arange(len(words)) < CLASSES * WIDTH - 2, np.arange(len(words)) + 2, OTHER)
     inside = int(seen[ids != OTHER].sum())
