@@ -35,13 +35,15 @@ from ringcorpus.session import materialize
 
 OWN, EQUAL, ALIKE = 0, 1, 2
 #: Bounds of what one task compares at once; larger groups are compared part by part.
-PART_DOCUMENTS, PART_SHINGLES = 3000, 2_000_000
-GROUP = 16
+PART_DOCUMENTS, PART_SHINGLES = 3000, 1_000_000
+#: Least documents in a small group, and most cells of a token-group matrix.
+GROUP, CELLS = 16, 50_000_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, text after text, and how many each has."""
-    return distinct(*runs(split_words(texts, lower=True), words, short=True))
+    found = [distinct(*runs(split_words(part, lower=True), words, short=True)) for _, part in slices(texts)]
+    return tuple(np.concatenate([f[i] for f in found] or [np.zeros(0, (np.uint64, np.int64)[i])]) for i in (0, 1))
 
 
 def size_classes(percent: int, most: int) -> list[tuple[int, int, int]]:
@@ -130,7 +132,8 @@ def linked_pairs(ids: np.ndarray, hashes: np.ndarray, counts: np.ndarray, percen
     starts = starts_of(counts)
     names, tokens = np.unique(hashes, return_inverse=True)
     sets = [tokens[starts[i]: starts[i + 1]] for i in order]
-    groups = [range(k, min(k + GROUP, len(sets))) for k in range(0, len(sets), GROUP)]
+    size = max(GROUP, -(-len(sets) * len(names) // CELLS))
+    groups = [range(k, min(k + size, len(sets))) for k in range(0, len(sets), size)]
     union = np.zeros((len(names), len(groups)), bool)
     for g, members in enumerate(groups):
         for i in members:
@@ -195,12 +198,15 @@ def compare(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> Dat
 
     def links(batches):
         for table in whole_groups(batches, "task"):
-            hashes, counts = shingle_sets(table["text"].combine_chunks(), words)
-            ids, starts = table["id"].to_numpy(), starts_of(counts)
             task = table["task"].to_numpy()
-            cuts = [0, *(np.flatnonzero(task[1:] != task[:-1]) + 1), len(task)]
-            found = [x for a, b in zip(cuts, cuts[1:]) for x in linked_pairs(ids[a:b], hashes[starts[a]: starts[b]], counts[a:b], percent)]
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+            cuts = [0, *(np.flatnonzero(task[1:] != task[:-1]) + 1).tolist(), len(task)]
+            while len(cuts) > 1:  # some hundred rows, or one larger group, at a time
+                many = max(1, int(np.searchsorted(cuts, cuts[0] + 500, "right")) - 1)
+                part, own, cuts = table.slice(cuts[0], cuts[many] - cuts[0]), [c - cuts[0] for c in cuts[: many + 1]], cuts[many:]
+                hashes, counts = shingle_sets(part["text"].combine_chunks(), words)
+                ids, starts = part["id"].to_numpy(), starts_of(counts)
+                found = [x for a, b in zip(own, own[1:]) for x in linked_pairs(ids[a:b], hashes[starts[a]: starts[b]], counts[a:b], percent)]
+                yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     return dealt.select("task", "id", "text").mapInArrow(links, "a long, b long")
 
