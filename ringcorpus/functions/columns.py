@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -52,7 +53,7 @@ def _fold_table():
     """Letters whose canonical decomposition is a base letter plus combining
     marks, mapped to that base letter; combining marks map to nothing."""
     src, dst, drop = [], [], []
-    for cp in range(0x00C0, 0x2000):
+    for cp in range(0x00C0, sys.maxunicode + 1):
         ch = chr(cp)
         if unicodedata.combining(ch):
             drop.append(ch)

@@ -78,6 +78,8 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        self.markup = 0  # tags, comments and declarations so far
+        self.text_at = -1  # the same when the last text came
 
     # -- structure -------------------------------------------------------
     def _close_to(self, index):
@@ -93,14 +95,14 @@ class _TreeBuilder(HTMLParser):
         return -1
 
     def handle_starttag(self, tag, attrs):
+        self.markup += 1
         if tag in CLOSES_P:
             i = self._find_open(("p",), P_SCOPE_STOP)
             if i > 0:
                 self._close_to(i)
         rule = IMPLIED_END.get(tag)
         if rule is not None:
-            i = self._find_open(*rule)
-            if i > 0:
+            while (i := self._find_open(*rule)) > 0:
                 self._close_to(i)
         amap = {}
         for name, value in attrs:
@@ -118,6 +120,7 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
 
     def handle_endtag(self, tag):
+        self.markup += 1
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 self._close_to(i)
@@ -127,11 +130,25 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         if not data:
             return
+        if self.text_at == self.markup:  # the tokenizer cuts a text at a bare "<"
+            self.stack[-1].children[-1].data += data
+            return
         parent = self.stack[-1]
         kind = "raw" if parent.tag in RAW_TEXT_TAGS else "text"
         parent.children.append(Text(data, kind, parent))
+        self.text_at = self.markup
+
+    def handle_decl(self, decl):
+        self.markup += 1
+
+    def handle_pi(self, data):
+        self.markup += 1
+
+    def unknown_decl(self, data):
+        self.markup += 1
 
     def handle_comment(self, data):
+        self.markup += 1
         parent = self.stack[-1]
         parent.children.append(Text(data, "comment", parent))
 

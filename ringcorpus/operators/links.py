@@ -94,6 +94,11 @@ def dedup_frontier(frontier: DataFrame, seen: DataFrame) -> DataFrame:
 
 # -- robots.txt -------------------------------------------------------------
 
+def _trimmed(text: F.Column) -> F.Column:
+    """``text`` without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def robots_rules(robots: DataFrame) -> DataFrame:
     """origin, line_no, agent, kind, path: one row per Allow/Disallow line and
     user agent of its group. A group is a run of User-agent lines followed by
@@ -106,8 +111,8 @@ def robots_rules(robots: DataFrame) -> DataFrame:
     )
     parsed = lines.select(
         "origin", "line_no",
-        F.lower(F.trim(F.regexp_extract("line", r"^([^:]*):", 1))).alias("field"),
-        F.trim(F.regexp_extract("line", r"^[^:]*:(.*)$", 1)).alias("value"),
+        F.lower(_trimmed(F.regexp_extract("line", r"^([^:]*):", 1))).alias("field"),
+        _trimmed(F.regexp_extract("line", r"^[^:]*:(.*)$", 1)).alias("value"),
         F.col("line").contains(":").alias("has_colon"),
     ).filter(F.col("has_colon") & F.col("field").isin("user-agent", "allow", "disallow"))
     w = Window.partitionBy("origin").orderBy("line_no")

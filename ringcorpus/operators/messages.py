@@ -38,14 +38,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     stage = (
         F.when(~is_object, F.lit("parse"))
         .when(url_kind.isNull() | (url_kind != "STRING"), F.lit("validate"))
-        .when(F.trim(url) == "", F.lit("validate"))
+        .when(url.rlike(r"^\s*$"), F.lit("validate"))
         .when(status_kind.isNotNull() & ~status_kind.isin(*INTEGER_TYPES), F.lit("validate"))
     )
     error = (
         F.when(~is_object, F.lit("value is not a JSON object"))
         .when(url_kind.isNull(), F.lit("url is missing"))
         .when(url_kind != "STRING", F.concat(F.lit("url is not a string: "), url_kind))
-        .when(F.trim(url) == "", F.lit("url is empty"))
+        .when(url.rlike(r"^\s*$"), F.lit("url is empty"))
         .when(status_kind.isNotNull() & ~status_kind.isin(*INTEGER_TYPES),
               F.concat(F.lit("status is not an integer: "), status_kind))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ringcorpus.functions.columns import MICROS_PER_DAY, WHITESPACE_CLASS
 from ringcorpus.operators.extract import explode_fights
-from ringcorpus.session import ship_package
+from ringcorpus.session import materialize, ship_package
 
 PROFILE_TEXT_FIELDS = ["name", "nickname", "weight_class", "record", "stance", "reach", "height", "dob", "country"]
 
@@ -33,6 +33,7 @@ def ordered_positions(df: DataFrame, order_col: str, pos_col: str = "pos", parti
     local = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col))
     )
+    local = materialize(local)  # counts and rows must come from one and the same partitioning
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

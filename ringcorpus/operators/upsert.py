@@ -8,6 +8,9 @@ the same store.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import datetime as _dt
 
 from pyspark.sql import DataFrame
@@ -49,7 +52,9 @@ def upsert_fields(target: DataFrame, updates: DataFrame, now: _dt.datetime, key:
 
 def replace_by_key(target: DataFrame, fresh: DataFrame, key="url") -> DataFrame:
     """Rows of ``target`` whose key (a column or a list of columns) occurs in
-    ``fresh`` are replaced by all of ``fresh``'s rows for that key."""
+    ``fresh`` are replaced by all of ``fresh``'s rows for that key. Null is a
+    key like any other."""
     cols = [key] if isinstance(key, str) else list(key)
-    keys = fresh.select(*cols).distinct()
-    return target.join(keys, cols, "left_anti").unionByName(fresh.select(*target.columns))
+    keys = fresh.select(*(F.col(c).alias(f"_key_{c}") for c in cols)).distinct()
+    same = reduce(and_, (target[c].eqNullSafe(keys[f"_key_{c}"]) for c in cols))
+    return target.join(keys, same, "left_anti").unionByName(fresh.select(*target.columns))

@@ -56,8 +56,8 @@ class VectorIndex:
 
     def replace_documents(self, docs: DataFrame, embedder=None, report: dict | None = None) -> DataFrame:
         """Re-chunk and re-embed ``docs`` and swap them into the index in one
-        snapshot switch; an empty document leaves no chunks. Skips the write
-        when there are no points at all."""
+        snapshot switch; an empty document leaves no chunks. Skips the switch
+        when there were no points before and are none now."""
         obs = Observation("documents_read")
         docs = docs.observe(obs, F.count(F.lit(1)).alias("documents"))
         new_index = C.index_rows(docs, self.read(), embedder, self.dim)
@@ -65,7 +65,7 @@ class VectorIndex:
         if report is not None:
             report["documents"] = obs.get.get("documents")
         points = self.spark.read.parquet(f"{self.store.path}/snapshots/{staged}").limit(1).count()
-        if points:
+        if points or self.read().limit(1).count():
             self.store.publish(staged)
         return self.read()
 

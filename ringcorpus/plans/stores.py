@@ -10,6 +10,7 @@ result is computed once and never recomputed by a later reader.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -170,8 +171,9 @@ def write_feed_jsonl(spark: SparkSession, root: str, run_time: _dt.datetime = DE
     items = _page_items(spark, root)
     lines = items.select("url", S.json_line("url", "title", "fetched_at", "status", "html").alias("line"))
     folder = S.run_folder(out or work_path(spark, "feeds"), run_time)
-    lines.write.mode("append").parquet(f"{folder}/_staged")
-    staged = spark.read.parquet(f"{folder}/_staged")
+    own = f"{folder}/_staged-{uuid.uuid4().hex}"
+    lines.write.parquet(own)
+    staged = spark.read.parquet(own)
     S.write_lines(staged.select("line"), f"{folder}/items")
     return staged
 

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# The size of a table split at Spark's default settings.
+SPLIT_BYTES = 128 * 1024 * 1024
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
     """Scan one store, keeping only ``columns`` when given."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -26,10 +30,12 @@ def scan_clean_docs(spark: SparkSession, root: str) -> DataFrame:
 
 def spread(df: DataFrame, key=None) -> DataFrame:
     """Give CPU-heavy per-row work (HTML parsing, model calls) at least one
-    partition per core. Large inputs already arrive in many splits and are
-    left as they are, so this adds no shuffle at scale."""
+    partition per core. Inputs that the planner takes for large arrive in many
+    splits and are left as they are, so this adds no shuffle at scale. Only the
+    planner's estimate is read: nothing of ``df`` is executed."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate >= cores * SPLIT_BYTES:
         return df
     return df.repartition(cores, key) if key is not None else df.repartition(cores)
