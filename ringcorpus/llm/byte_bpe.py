@@ -32,7 +32,7 @@ NONE = np.int32(2**31 - 1)
 #: Pieces longer than this many bytes are merged through a heap, in the same order.
 MATRIX_WIDTH = 256
 #: A worker forgets its pieces when it holds this many.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 BEYOND = re.compile("[\U00010000-\U0010ffff]")
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
@@ -242,8 +242,8 @@ def codec(spark: SparkSession, path: str):
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, starts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for k in range(0, len(texts), 1024):
-            part, counts = encode_texts(shared.value, texts.slice(k, 1024).to_pylist())
+        for k in range(0, len(texts), 512):
+            part, counts = encode_texts(shared.value, texts.slice(k, 512).to_pylist())
             ids.append(part)
             starts.append(starts[-1][-1] + np.cumsum(counts))
         return pa.ListArray.from_arrays(pa.array(np.concatenate(starts), pa.int32()), pa.array(np.concatenate(ids)))
