@@ -16,6 +16,7 @@ def connected(edges: DataFrame) -> DataFrame:
     neighbour, then its smaller ones (the star method). The number of edges never grows, and a node
     with very many edges only takes part in joins and minima, which Spark can split."""
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    edges = materialize(edges)  # read several times below; every reading must see the same edges
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))

@@ -194,7 +194,7 @@ def compare(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> Dat
     groups = groups.join(sizes.select("component", parts.alias("parts")), "component")
     groups = groups.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     groups = groups.select("id", F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("task"))
-    dealt = docs.join(groups, "id").repartition("task").sortWithinPartitions("task")
+    dealt = docs.join(groups, "id").repartition("task").sortWithinPartitions("task", "id")  # links depend on the order, so a task run again must see the same
 
     def links(batches):
         for table in whole_groups(batches, "task"):
