@@ -27,12 +27,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ringcorpus.llm.ragged import gather, mix, starts_of
+from ringcorpus.llm.words import slices
 
 NONE = np.int32(2**31 - 1)
 #: Pieces longer than this many bytes are merged through a heap, in the same order.
 MATRIX_WIDTH = 256
 #: A worker forgets its pieces when it holds this many.
 REMEMBERED = 250_000
+#: Bytes of text encoded and ids decoded at a time; the working arrays are many times larger.
+ENCODED, DECODED = 1_000_000, 1 << 18
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 BEYOND = re.compile("[\U00010000-\U0010ffff]")
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
@@ -230,8 +233,16 @@ def encode_texts(t: dict, texts: list[str | None]) -> tuple[np.ndarray, np.ndarr
 
 def decode_ids(t: dict, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all rows of ids end to end, and how many each row has."""
-    lengths = t["lengths"][ids]
-    return gather(t["bytes"], t["starts"][ids], lengths), np.diff(starts_of(lengths)[starts_of(counts)])
+    rows, data, total = starts_of(counts), [np.zeros(0, np.uint8)], 0
+    ends = np.zeros(len(rows), np.int64)
+    for k in range(0, len(ids), DECODED):
+        part = ids[k: k + DECODED]
+        lengths = t["lengths"][part]
+        data.append(gather(t["bytes"], t["starts"][part], lengths))
+        first, last = np.searchsorted(rows, k), np.searchsorted(rows, k + len(part), "right")
+        ends[first:last] = total + starts_of(lengths)[rows[first:last] - k]
+        total += len(data[-1])
+    return np.concatenate(data), np.diff(ends)
 
 
 def codec(spark: SparkSession, path: str):
@@ -242,8 +253,8 @@ def codec(spark: SparkSession, path: str):
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, starts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for k in range(0, len(texts), 512):
-            part, counts = encode_texts(shared.value, texts.slice(k, 512).to_pylist())
+        for _, some in slices(texts, ENCODED):
+            part, counts = encode_texts(shared.value, some.to_pylist())
             ids.append(part)
             starts.append(starts[-1][-1] + np.cumsum(counts))
         return pa.ListArray.from_arrays(pa.array(np.concatenate(starts), pa.int32()), pa.array(np.concatenate(ids)))
