@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 
 from ringcorpus.operators.ordered import PIECES, ROWS_PER_RANGE, OrderedGroups
 
-INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+#: How the parser types whole numbers: those of 19 digits and more are decimals.
+INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\((19|[23]\d),0\))$"
 
 
 def _v(value: F.Column) -> F.Column:
-    return F.call_function("try_parse_json", value)
+    """The JSON value that makes up the whole text, or null.
+
+    The parser stops at the end of the first value. So the text is parsed as the first of two
+    elements, and the second, a digest that the text cannot hold, must be found in its place."""
+    digest = F.md5(value)
+    pair = F.call_function("try_parse_json", F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(_field(pair, "$[1]", "string") == digest, _field(pair, "$[0]"))
 
 
 def _field(v: F.Column, path: str, typ: str = "variant") -> F.Column:
@@ -28,7 +35,8 @@ def _kind(c: F.Column) -> F.Column:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Message columns plus ``stage`` (null for good messages, 'parse' or
     'validate'), ``error`` and the parsed url, title, status and html."""
-    v = _v(F.col("value"))
+    columns = messages.columns
+    messages, v = messages.withColumn("_parsed", _v(F.col("value"))), F.col("_parsed")
     is_object = F.coalesce(F.startswith(_kind(v), F.lit("OBJECT")), F.lit(False))
     url_kind = _kind(_field(v, "$.url"))
     status_kind = _kind(_field(v, "$.status"))
@@ -39,24 +47,24 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         F.when(~is_object, F.lit("parse"))
         .when(url_kind.isNull() | (url_kind != "STRING"), F.lit("validate"))
         .when(url.rlike(r"^\s*$"), F.lit("validate"))
-        .when(status_kind.isNotNull() & ~status_kind.isin(*INTEGER_TYPES), F.lit("validate"))
+        .when(status_kind.isNotNull() & ~status_kind.rlike(INTEGER_TYPES), F.lit("validate"))
     )
     error = (
         F.when(~is_object, F.lit("value is not a JSON object"))
         .when(url_kind.isNull(), F.lit("url is missing"))
         .when(url_kind != "STRING", F.concat(F.lit("url is not a string: "), url_kind))
         .when(url.rlike(r"^\s*$"), F.lit("url is empty"))
-        .when(status_kind.isNotNull() & ~status_kind.isin(*INTEGER_TYPES),
+        .when(status_kind.isNotNull() & ~status_kind.rlike(INTEGER_TYPES),
               F.concat(F.lit("status is not an integer: "), status_kind))
     )
     text_or_null = lambda kind, path: F.when(kind == "STRING", _field(v, path, "string"))
     return messages.select(
-        "*",
+        *columns,
         stage.alias("stage"),
         error.alias("error"),
         url.alias("page_url"),
         text_or_null(title_kind, "$.title").alias("title"),
-        F.when(status_kind.isin(*INTEGER_TYPES), _field(v, "$.status", "int")).alias("status"),
+        F.when(status_kind.rlike(INTEGER_TYPES), _field(v, "$.status", "int")).alias("status"),
         text_or_null(html_kind, "$.html").alias("html"),
     )
 

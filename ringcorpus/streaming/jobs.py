@@ -24,7 +24,7 @@ from ringcorpus.plans.index import VectorIndex
 from ringcorpus.session import DEFAULT_NOW, work_path
 from ringcorpus.sources import sinks as S
 from ringcorpus.sources.tables import read_table
-from ringcorpus.streaming.runner import run_each_batch, run_to_files, table_stream
+from ringcorpus.streaming.runner import run_each_batch, table_stream
 
 VERSION_KEY = ["msg_ts", "shard", "msg_offset"]
 
@@ -183,49 +183,32 @@ def _requests_stream(spark: SparkSession, root: str, max_files_per_trigger: int
         "client", "route", F.col("ts").cast("timestamp").alias("ts"))
 
 
+def _keep_windows(spark: SparkSession, windows: DataFrame, folder: str) -> DataFrame:
+    """Keep the current state of each window of a stream in a store, one row per window."""
+    store = S.SnapshotStore(spark, f"{folder}/store")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _merge_into(store, batch, QUOTA_KEY)
+
+    run_each_batch(windows, handle, f"{folder}/_checkpoint", output_mode="update")
+    return store.read() if store.exists() else spark.createDataFrame([], windows.schema)
+
+
 def quota_windows(spark: SparkSession, root: str, out: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming per-client, per-route, per-minute request counts with the
     excess over the limit. Counts live in the state store (no watermark, so
     late rows still count); each batch merges its changed windows into the
     result store."""
-    folder = out or work_path(spark, "quota_windows")
     windows = TR.quota_windows(_requests_stream(spark, root, max_files_per_trigger))
-    store = S.SnapshotStore(spark, f"{folder}/store")
+    return _keep_windows(spark, windows, out or work_path(spark, "quota_windows"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_into(store, batch, QUOTA_KEY)
 
-    run_each_batch(windows, handle, f"{folder}/_checkpoint", output_mode="update")
-    if not store.exists():
-        return spark.createDataFrame(
-            [], "client string, route string, window_start timestamp, window_end timestamp, requests bigint, excess bigint")
-    return store.read()
-
-
-def quota_alerts_stream(spark: SparkSession, root: str, lateness: str = "3 hours", out: str | None = None,
-                        max_files_per_trigger: int | None = None, flush: bool = True) -> DataFrame:
-    """One alert per client, route and minute over the limit, appended once
-    with its final count. Windows close when the event-time watermark
-    (greatest ts seen minus ``lateness``) passes their end; Spark then
-    appends them to the alert sink. With ``flush``, windows still open when
-    the available input ends are computed from the input and appended to a
-    tail sink, so the alerts cover every row."""
-    folder = out or work_path(spark, "quota_alerts")
-    reqs = _requests_stream(spark, root, max_files_per_trigger).withWatermark("ts", lateness)
-    alerts = TR.quota_alerts(TR.quota_windows(reqs))
-    query = run_to_files(alerts, f"{folder}/alerts", f"{folder}/_checkpoint")
-    result = spark.read.schema(alerts.schema).parquet(f"{folder}/alerts")
-    if not flush:
-        return result
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    watermark = _dt.datetime.fromisoformat(mark.replace("Z", "+00:00")) if mark else _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
-    tail_path = f"{folder}/tail"
-    if not S.path_exists(spark, f"{folder}/_tail"):
-        batch = read_table(spark, root, "api_requests", ["client", "route", "ts"]).filter(
-            F.col("ts") >= F.lit(watermark) - F.expr("INTERVAL 1 MINUTE"))
-        windows = TR.quota_windows(batch).filter(F.col("window_end") > F.lit(watermark))
-        TR.quota_alerts(windows).write.mode("overwrite").parquet(tail_path)
-        S._write_text_file(spark, f"{folder}/_tail", "done")
-    return result.unionByName(spark.read.parquet(tail_path))
+def quota_alerts_stream(spark: SparkSession, root: str, out: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """One alert per client, route and minute over the limit, with its count
+    so far. However late a request arrives, it raises the alert of its
+    window or updates it; no window has two alerts, also after a restart
+    with more input."""
+    alerts = TR.quota_alerts(TR.quota_windows(_requests_stream(spark, root, max_files_per_trigger)))
+    return _keep_windows(spark, alerts, out or work_path(spark, "quota_alerts"))

@@ -47,15 +47,3 @@ def run_each_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
         writer = writer.queryName(name)
     query = writer.foreachBatch(handler).trigger(availableNow=True).start()
     query.awaitTermination()
-
-
-def run_to_files(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "append"):
-    """Append a stream's rows to a Parquet file sink (exactly once through
-    the sink's own log); returns the finished query."""
-    query = (
-        stream.writeStream.format("parquet").outputMode(output_mode)
-        .option("checkpointLocation", checkpoint).option("path", path)
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return query

@@ -9,6 +9,7 @@ from ringcorpus.functions.html import Element, Text, iter_nodes, parse
 from ringcorpus.operators.links import robots_rules
 from ringcorpus.operators.messages import parse_messages
 from ringcorpus.operators.profiles import list_profiles
+from ringcorpus.operators.raw import recrawl_candidates
 from ringcorpus.operators.upsert import replace_by_key
 from ringcorpus.plans.index import VectorIndex
 from ringcorpus.sources.tables import spread
@@ -47,6 +48,24 @@ def test_a_url_of_white_space_is_empty(spark):
     assert rows.select("stage").first()[0] == "validate"
 
 
+def test_a_message_is_one_whole_json_object(spark):
+    good = ['{"url": "a"}', ' {"url": "a", "status": 200}\n', '{"url": "a", "status": 20000000000000000000}']
+    bad = ['{"url": "a"} junk', '{"url": "a"}]', '{"url": "a"}, {"url": "b"}', '{"url": "a"}{"url": "b"}', "[]", "null", "", None]
+    invalid = ['{"url": "a", "status": 200.0}', '{"url": "a", "status": "200"}', "{}"]
+    rows = spark.createDataFrame(list(enumerate(good + bad + invalid)), "msg_id long, value string")
+    stages = [r["stage"] for r in parse_messages(rows).orderBy("msg_id").collect()]
+    assert stages == [None] * len(good) + ["parse"] * len(bad) + ["validate"] * len(invalid)
+
+
+def test_choosing_pages_to_fetch_again_reads_no_pages(spark, scratch):
+    at = [dt.datetime(2026, 3, day) for day in (1, 20, 30)]
+    rows = [("old", "t", 200, at[0], "x", "s"), ("bad", "t", 200, at[1], "x", "s"), ("bad", "t", 500, at[2], "y", "s"), ("new", "t", 404, at[1], "x", "s"), ("new", "t", 200, at[2], "x", "s")]
+    spark.createDataFrame(rows, "url string, title string, status int, fetched_at timestamp, html string, source string").write.parquet(f"{scratch}/raw")
+    found = recrawl_candidates(spark.read.parquet(f"{scratch}/raw"), dt.datetime(2026, 4, 1))
+    assert sorted((r["url"], r["last_status"], r["reason"]) for r in found.collect()) == [("bad", 500, "error"), ("old", 200, "stale")]
+    assert "html" not in found._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+
+
 def test_null_keys_are_replaced(spark):
     old, new = (spark.createDataFrame(rows, "k string, n int") for rows in ([(None, 1), ("a", 1), ("b", 1)], [(None, 2), ("a", 2)]))
     assert sorted(map(tuple, replace_by_key(old, new, "k").collect()), key=str) == [("a", 2), ("b", 1), (None, 2)]

@@ -3,6 +3,7 @@ restart after a stop ends in the same stores as an uninterrupted run."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -65,6 +66,20 @@ def test_quota_windows_stream_equals_batch(spark, root, scratch):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_late_requests_update_alerts_across_restarts(spark, scratch):
+    """Made-up requests: 70 within a minute, then late ones, each lot read after a restart."""
+    minute, folder = dt.datetime(2026, 2, 1, 12, tzinfo=dt.timezone.utc), f"{scratch}/late/api_requests.parquet"
+
+    def alerts_after(*lots):
+        rows = [(client, "/search", minute + dt.timedelta(hours=hours, seconds=i % 60)) for client, hours, n in lots for i in range(n)]
+        spark.createDataFrame(rows, "client string, route string, ts timestamp").coalesce(1).write.mode("append").parquet(folder)
+        return _rows(S.quota_alerts_stream(spark, f"{scratch}/late", out=f"{scratch}/alerts"), ["client", "requests", "excess"])
+
+    assert alerts_after(("a", 0, 70), ("b", 0, 60), ("c", 11, 1)) == [("a", 70, 10)]
+    assert alerts_after(("a", 0, 5), ("b", 0, 1)) == [("a", 75, 15), ("b", 61, 1)]
+    assert alerts_after(("d", -11, 61)) == [("a", 75, 15), ("b", 61, 1), ("d", 61, 1)]
+
+
 def test_process_messages_batches_and_restart(spark, root, scratch, sf001):
     cols = ["url", "text", "updated"]
     one = S.stream_process_messages(spark, root, out=f"{scratch}/one")
