@@ -498,3 +498,16 @@ def test_search_tiers_per_day_count_every_request_once(spark, data_dir):
     got = {(r.day, r.tier): r.requests for r in service.search_tiers_daily(spark, root).collect()}
     assert got == dict(want)
     assert sum(got.values()) == len(rows)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_a_crawl_writes_each_stored_page_to_its_feed_and_messages(spark, data_dir, scale):
+    from ringcorpus.plans import crawl
+
+    root = _root(data_dir, scale)
+    stored = sorted((r.url, r.title, r.status, r.html) for r in crawl.crawl_site(spark, root).collect())
+    written = crawl.crawl_site_feed(spark, root).collect()
+    assert stored
+    for sink in ("feed", "message"):
+        assert sorted((r.url, r.title, r.status, r.html) for r in written if r.sink == sink) == stored
+    assert all((r.fetched_at is not None) == (r.sink == "feed") for r in written)
