@@ -37,61 +37,76 @@ def step(p: dict, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return h + update * (new - h), reset, update, new
 
 
-def train(tokens: np.ndarray, classes: int, width: int, hidden: int, lanes: int = 64, passes: int = 3, rate: float = 0.05) -> dict[str, np.ndarray]:
-    """Fit by back-propagation through windows of WINDOW words; each window starts from the state that the
-    one before left. The text is read in ``lanes`` equal parts side by side."""
+def train(tokens: np.ndarray, classes: int, width: int, hidden: int, lanes: int = 64, passes: int = 3) -> dict[str, np.ndarray]:
+    """A network fitted to a text in several passes."""
     p = new_parameters(classes, width, hidden)
-    seen = {k: np.full_like(v, 1e-3) for k, v in p.items()}
-    lanes = max(1, min(lanes, len(tokens) // (2 * WINDOW)))
-    text = tokens[: len(tokens) // lanes * lanes].reshape(lanes, -1).T
+    seen = new_squares(p)
     for _ in range(passes):
-        h = np.zeros((lanes, hidden), np.float32)
-        for at in range(0, len(text) - 1, WINDOW):
-            x, y = text[at: at + WINDOW][: len(text) - 1 - at], text[at + 1: at + 1 + WINDOW]
-            states, kept = [h], []
-            for t in range(len(x)):
-                h, *gates = step(p, x[t], h)
-                states.append(h)
-                kept.append(gates)
-            g, back = output_gradient(p, np.concatenate(states[1:]), y.ravel())
-            back = back.reshape(len(x), lanes, hidden)
-            slopes, carry = np.zeros((len(x), lanes, 3 * hidden), np.float32), np.zeros_like(h)
-            g["gates"], g["candidate"] = np.zeros_like(p["gates"]), np.zeros_like(p["candidate"])
-            for t in reversed(range(len(x))):
-                (reset, update, new), old, d = kept[t], states[t], back[t] + carry
-                d_new = d * update * (1 - new**2)
-                d_mixed = d_new @ p["candidate"].T
-                d_gates = np.concatenate((d_mixed * old * reset * (1 - reset), d * (new - old) * update * (1 - update)), 1)
-                g["candidate"] += (reset * old).T @ d_new
-                g["gates"] += old.T @ d_gates
-                carry = d * (1 - update) + d_mixed * reset + d_gates @ p["gates"].T
-                slopes[t] = np.concatenate((d_gates, d_new), 1)
-            g["bias"] = slopes.sum(axis=(0, 1))
-            for k, v in g.items():
-                seen[k] += v**2
-                p[k] -= rate * v / np.sqrt(seen[k])
-            words, of = np.unique(x, return_inverse=True)
-            summed = (of.reshape(1, -1) == np.arange(len(words))[:, None]).astype(np.float32) @ slopes.reshape(-1, 3 * hidden)
-            seen["inputs"][words] += summed**2
-            p["inputs"][words] -= rate * summed / np.sqrt(seen["inputs"][words])
+        fit(p, seen, tokens, lanes)
     return p
 
 
+def new_squares(p: dict) -> dict[str, np.ndarray]:
+    return {k: np.full_like(v, 1e-3) for k, v in p.items()}
+
+
+def fit(p: dict, seen: dict, tokens: np.ndarray, lanes: int = 64, rate: float = 0.05) -> None:
+    """Change parameters ``p`` by one pass of back-propagation through windows of WINDOW words; each window
+    starts from the state that the one before left. The text is read in ``lanes`` equal parts side by side,
+    filled up with its first words. ``seen`` sums the squares of all gradients so far, which shorten the steps."""
+    hidden = len(p["gates"])
+    lanes = max(1, min(lanes, len(tokens) // (2 * WINDOW)))
+    text = np.resize(tokens, -(-len(tokens) // lanes) * lanes).reshape(lanes, -1).T
+    h = np.zeros((lanes, hidden), np.float32)
+    for at in range(0, len(text) - 1, WINDOW):
+        x, y = text[at: at + WINDOW][: len(text) - 1 - at], text[at + 1: at + 1 + WINDOW]
+        states, kept = [h], []
+        for t in range(len(x)):
+            h, *gates = step(p, x[t], h)
+            states.append(h)
+            kept.append(gates)
+        g, back = output_gradient(p, np.concatenate(states[1:]), y.ravel())
+        back = back.reshape(len(x), lanes, hidden)
+        slopes, carry = np.zeros((len(x), lanes, 3 * hidden), np.float32), np.zeros_like(h)
+        g["gates"], g["candidate"] = np.zeros_like(p["gates"]), np.zeros_like(p["candidate"])
+        for t in reversed(range(len(x))):
+            (reset, update, new), old, d = kept[t], states[t], back[t] + carry
+            d_new = d * update * (1 - new**2)
+            d_mixed = d_new @ p["candidate"].T
+            d_gates = np.concatenate((d_mixed * old * reset * (1 - reset), d * (new - old) * update * (1 - update)), 1)
+            g["candidate"] += (reset * old).T @ d_new
+            g["gates"] += old.T @ d_gates
+            carry = d * (1 - update) + d_mixed * reset + d_gates @ p["gates"].T
+            slopes[t] = np.concatenate((d_gates, d_new), 1)
+        g["bias"] = slopes.sum(axis=(0, 1))
+        for k, v in g.items():
+            seen[k] += v**2
+            p[k] -= rate * v / np.sqrt(seen[k])
+        order = np.argsort(x, axis=None, kind="stable")
+        words, first = np.unique(x.ravel()[order], return_index=True)
+        summed = np.add.reduceat(slopes.reshape(-1, 3 * hidden)[order], first)
+        seen["inputs"][words] += summed**2
+        p["inputs"][words] -= rate * summed / np.sqrt(seen["inputs"][words])
+
+
 def output_gradient(p: dict, h: np.ndarray, y: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Gradients of the mean log loss of words ``y`` after states ``h``, for the output and for the states."""
     width = p["words"].shape[2]
-    group, place, every = y // width, y % width, np.arange(len(y))
+    order = np.argsort(y, kind="stable")
+    group, place, every = y // width, y[order] % width, np.arange(len(y))
     d_class = np.exp(log_softmax(h @ p["classes"] + p["class_bias"]))
     d_class[every, group] -= 1
-    weights = p["words"][group]
-    d_word = np.exp(log_softmax(np.einsum("nh,nhw->nw", h, weights) + p["word_bias"][group]))
-    d_word[every, place] -= 1
-    d_class, d_word = d_class / len(y), d_word / len(y)
+    d_class /= len(y)
     g = {"classes": h.T @ d_class, "class_bias": d_class.sum(axis=0), "words": np.zeros_like(p["words"]), "word_bias": np.zeros_like(p["word_bias"])}
-    for c in np.unique(group):
-        on = group == c
-        g["words"][c], g["word_bias"][c] = h[on].T @ d_word[on], d_word[on].sum(axis=0)
-    return g, d_class @ p["classes"].T + np.einsum("nw,nhw->nh", d_word, weights)
+    back, cuts = d_class @ p["classes"].T, np.searchsorted(group[order], np.arange(len(p["words"]) + 1))
+    for c in np.flatnonzero(np.diff(cuts)):
+        on = order[cuts[c]: cuts[c + 1]]
+        d_word = np.exp(log_softmax(h[on] @ p["words"][c] + p["word_bias"][c]))
+        d_word[every[: len(on)], place[cuts[c]: cuts[c + 1]]] -= 1
+        d_word /= len(y)
+        g["words"][c], g["word_bias"][c] = h[on].T @ d_word, d_word.sum(axis=0)
+        back[on] += d_word @ p["words"][c].T
+    return g, back
 
 
 def log_chances(p: dict, h: np.ndarray, y: np.ndarray) -> np.ndarray:

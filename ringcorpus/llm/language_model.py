@@ -2,7 +2,7 @@
 
 Words are runs of anything but ASCII white space, A to Z in lower case; every text ends with an end
 token. Word counts cover every training text. The most frequent words make the network's vocabulary; it
-is fitted to a bounded sample of training text and reads each document from first word to last. For a
+is fitted to every training text and reads each document from first word to last. For a
 word outside the vocabulary it predicts that such a word follows; which one it is has a chance by its
 count among those words. Counts of frequent words travel with the model (a bounded table); those of
 rare words are joined.
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringcorpus.llm import gated_network
-from ringcorpus.llm.documents import BUCKETS
 from ringcorpus.llm.ragged import distinct, mix, starts_of
 from ringcorpus.llm.words import slices, split_words
 from ringcorpus.session import materialize
@@ -29,6 +28,9 @@ OTHER, END = 0, 1
 CLASSES, WIDTH, HIDDEN = 48, 48, 32
 #: Words that make up at least one in so many travel with the model, so there are at most as many.
 FREQUENT = 1_000_000
+#: Training text is dealt into parts of about PART_WORDS words, but at most PARTS parts, which are fitted side
+#: by side; a part is read BLOCK words at a time. Parameters are averaged after each pass, SLICE numbers in a row.
+PARTS, PART_WORDS, BLOCK, PASSES, SLICE = 256, 1_000_000, 400_000, 3, 1 << 14
 
 
 def word_counts(rows: DataFrame) -> DataFrame:
@@ -56,9 +58,8 @@ def with_ends(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.insert(ids, starts_of(counts)[1:], END)
 
 
-def train(rows: DataFrame, fit_rows: int = 1500, fit_words: int = 400_000) -> tuple[dict, DataFrame]:
-    """The model, and the counts of all words. The network is fitted to about ``fit_rows`` texts, taken
-    by a hash of their id, of which at most ``fit_words`` words are used."""
+def train(rows: DataFrame, part_words: int = PART_WORDS) -> tuple[dict, DataFrame]:
+    """The model, and the counts of all words."""
     counts = materialize(word_counts(rows))
     texts, (kinds, total) = rows.count(), counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     top = sorted(counts.where(F.col("n") * FREQUENT >= total).where("n > 1").collect(), key=lambda r: (-r[1], r[0]))
@@ -68,27 +69,62 @@ def train(rows: DataFrame, fit_rows: int = 1500, fit_words: int = 400_000) -> tu
     order = np.argsort(words)
     model = {"words": words[order], "seen": seen[order], "ids": ids[order], "texts": texts, "tokens": total + texts, "kinds": kinds + (texts > 0),
              "others": total - inside + kinds - int((ids != OTHER).sum()) + 1}
-    share = -(-BUCKETS * fit_rows // max(1, texts))
 
-    def sample(texts: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array) -> pa.Array:
         out = []
         for _, part in slices(texts):
             words = split_words(part, lower=True)
             tokens, ends = with_ends(word_ids(model, words.hashes)[1], words.counts).astype(np.int16), starts_of(words.counts + 1)
-            out += [tokens[a: min(b, a + fit_words)].tobytes() for a, b in zip(ends, ends[1:])]
+            out += [tokens[a:b].tobytes() for a, b in zip(ends, ends[1:])]
         return pa.array(out, pa.binary())
 
-    taken = rows.where(F.pmod(F.xxhash64("id"), F.lit(BUCKETS)) < share).select("id", F.arrow_udf(sample, "binary")(F.col("text")).alias("tokens"))
-    held, size = [np.full(1, END, np.int16)], 0
-    for row in taken.orderBy(F.xxhash64("id", F.lit(1))).toLocalIterator():
-        held.append(np.frombuffer(row["tokens"], np.int16))
-        size += len(held[-1])
-        if size >= fit_words:
-            break
-    model["network"] = gated_network.train(np.concatenate(held)[:fit_words].astype(np.int64), CLASSES, WIDTH, HIDDEN)
+    parts = int(max(1, min(PARTS, model["tokens"] // part_words)))
+    tokens = rows.select("id", F.arrow_udf(encode, "binary")(F.col("text")).alias("tokens"))
+    tokens = tokens.repartition(parts, F.xxhash64("id")).sortWithinPartitions(F.xxhash64("id", F.lit(1)), "id").select("tokens")
+    model["network"] = fit_network(materialize(tokens))
     return model, counts
 
 
+def fit_network(tokens: DataFrame) -> dict[str, np.ndarray]:
+    """The network fitted to all ``tokens`` (word ids of two bytes each). In each pass every partition goes on
+    from the same parameters with its own texts; their mean, weighted by words, is where the next pass starts."""
+    p = gated_network.new_parameters(CLASSES, WIDTH, HIDDEN)
+    state = (p, gated_network.new_squares(p))
+    for _ in range(PASSES):
+        shared = tokens.sparkSession.sparkContext.broadcast(state)
+
+        def fit(batches):
+            p, seen = ({k: v.copy() for k, v in x.items()} for x in shared.value)
+            held, words = [np.full(1, END, np.int16)], 0
+            for batch in batches:
+                for _, part in slices(batch["tokens"]):
+                    held.append(np.frombuffer(b"".join(part.to_pylist()), np.int16))
+                    if sum(map(len, held)) >= BLOCK:
+                        text = np.concatenate(held)
+                        whole = len(text) // BLOCK * BLOCK
+                        for at in range(0, whole, BLOCK):
+                            gated_network.fit(p, seen, text[at: at + BLOCK].astype(np.int64))
+                        held, words = [text[whole:]], words + whole
+            text = np.concatenate(held)
+            gated_network.fit(p, seen, text.astype(np.int64))
+            values = np.concatenate([v.ravel() for x in (p, seen) for v in x.values()])
+            for at in range(0, len(values), SLICE):
+                yield pa.RecordBatch.from_pylist([{"at": at, "words": words + len(text), "values": values[at: at + SLICE].tobytes()}])
+
+        def mean(group: pa.Table) -> pa.Table:
+            group = group.sort_by([("words", "ascending"), ("values", "ascending")])
+            total = sum(n * np.frombuffer(v, np.float32).astype(float) for n, v in zip(group["words"].to_pylist(), group["values"].to_pylist()))
+            return pa.table({"at": group["at"][:1], "values": [(total / sum(group["words"].to_pylist())).astype(np.float32).tobytes()]})
+
+        fitted = tokens.mapInArrow(fit, "at long, words long, values binary").groupBy("at").applyInArrow(mean, "at long, values binary")
+        values, at = np.frombuffer(b"".join(r["values"] for r in sorted(fitted.collect())), np.float32), 0
+        for x in state:
+            for k, v in x.items():
+                x[k] = values[at: at + v.size].reshape(v.shape)
+                at += v.size
+    return state[0]
+
+
 def document_scores(docs: DataFrame, model: dict, counts: DataFrame) -> DataFrame:
     """For each id of ``docs`` (id, text): n_tokens, n_known (seen in training), base_score (log10 chance by
     word counts alone) and score (log10 chance by the model)."""

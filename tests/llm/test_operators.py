@@ -160,3 +160,14 @@ def test_likelihoods_of_odd_texts(spark):
     assert [(found[i]["n_tokens"], found[i]["n_known"]) for i in range(4)] == [(4, 4), (1, 1), (1, 1), (3, 2)]
     tokens, kinds = 6, 3
     assert abs(found[3]["base_score"] - np.log10([3 / (tokens + kinds + 1), 1 / (tokens + kinds + 1), 4 / (tokens + kinds + 1)]).sum()) < 1e-9
+
+
+def test_the_network_learns_from_every_text(spark):
+    """The text that comes last, after 420,000 words of noise, is the only one with its pattern."""
+    *_, last = (r["id"] for r in spark.range(3).orderBy(F.xxhash64("id", F.lit(1))).collect())
+    noise, cycle = [" ".join(sentence(seed, 210_000, 20)) for seed in (1, 2)], "a b c d e f " * 10_000
+    docs = spark.createDataFrame([(i, cycle if i == last else noise.pop()) for i in range(3)], "id long, text string")
+    for part_words in (10**6, 150_000):
+        model, counts = language_model.train(docs, part_words=part_words)
+        found = language_model.document_scores(spark.createDataFrame([(0, "a b c d e f " * 50)], "id long, text string"), model, counts).first()
+        assert found["score"] / found["n_tokens"] > -0.3
