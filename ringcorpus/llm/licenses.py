@@ -1,10 +1,11 @@
 """Licence notices in texts, found with DataFrame functions only.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII, A to Z in lower case. Each
-notice below is indexed under its rarest word in the corpus at hand (highest inverse document
-frequency) with that word's position. Where a text holds such a word, the notice is laid over the text
-at that position, the share of its words that stand in place is taken, and its key phrase must stand
-there word for word. Short names must match in full, longer notices in four fifths of their words.
+notice below has a key phrase that must stand word for word, and is indexed under the rarest word of
+that phrase in the corpus at hand (highest inverse document frequency), so none is missed whatever other
+words differ. Where a text holds such a word, the notice is laid over the text at that position and the
+share of its words that stand in place is taken. Short names must match in full, longer notices in four
+fifths of their words; as words may be dropped or inserted, theirs may stand up to SHIFT words off.
 
 Null and empty texts have no words and no labels, and score 0. Repeated rows get equal results.
 """
@@ -41,6 +42,8 @@ NOTICES = (
     ("unlicense", "this is free and unencumbered software released into the public domain", "public domain"),
 )
 SHARE = 0.8
+#: As many words as the longest notice can lack.
+SHIFT = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -57,14 +60,14 @@ def word_counts(words: DataFrame) -> dict[str, int]:
 
 
 def index(counts: dict[str, int]) -> Column:
-    """The notices as a literal array, each under its rarest word."""
+    """The notices as a literal array, each under the rarest word of its key phrase."""
     entries = []
     for name, phrase, key, base in [(*n, n[1], True) for n in NAMES] + [(*n, False) for n in NOTICES]:
         words = phrase.split()
-        at = min(range(len(words)), key=lambda i: (counts.get(words[i], 0), i))
         start = next(i for i in range(len(words)) if words[i:][: len(key.split())] == key.split())
-        share = 1.0 if len(words) < 8 else SHARE
-        values = {"label": name, "rare": words[at], "at": at, "key_at": start, "share": share, "base": base}
+        at = min(range(start, start + len(key.split())), key=lambda i: (counts.get(words[i], 0), i))
+        share, shift = (1.0, 0) if len(words) < 8 else (SHARE, SHIFT)
+        values = {"label": name, "rare": words[at], "at": at, "key_at": start, "share": share, "shift": shift, "base": base}
         lists = {"phrase": words, "key": key.split()}
         entries.append(F.struct(*(F.lit(v).alias(k) for k, v in values.items()), *(F.array(*map(F.lit, v)).alias(k) for k, v in lists.items())))
     return F.array(*entries)
@@ -82,14 +85,18 @@ def license_places(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def laid(hit: Column) -> Column:
         """The notices under a hit's word, laid over the text."""
-        here = F.filter(notices, lambda n: (n["rare"] == hit["word"]) & (n["at"] <= hit["at"]))
+        here = F.filter(notices, lambda n: (n["rare"] == hit["word"]) & (n["at"] <= hit["at"] + n["shift"]) & (n["at"] - n["key_at"] <= hit["at"]))
 
         def compared(n: Column) -> Column:
             start = hit["at"] - n["at"]
-            same = F.zip_with(n["phrase"], F.slice("_words", start + 1, F.size(n["phrase"])), lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
-            share = F.aggregate(same, F.lit(0), lambda x, y: x + y) / F.size(n["phrase"])
+
+            def in_place(word: Column, i: Column) -> Column:
+                first, end = (F.greatest(F.lit(0), start + i + d) for d in (-n["shift"], n["shift"] + 1))
+                return F.array_contains(F.slice("_words", first + 1, end - first), word).cast("int")
+
+            share = F.aggregate(F.transform(n["phrase"], in_place), F.lit(0), lambda x, y: x + y) / F.size(n["phrase"])
             key = F.slice("_words", start + n["key_at"] + 1, F.size(n["key"])) == n["key"]
-            return F.when(key & (share >= n["share"]), F.struct(start.cast("long").alias("start"), n["label"].alias("label"), n["base"].alias("base"), share.alias("share")))
+            return F.when(key & (share >= n["share"]), F.struct(F.greatest(F.lit(0), start).cast("long").alias("start"), n["label"].alias("label"), n["base"].alias("base"), share.alias("share")))
 
         return F.filter(F.transform(here, compared), lambda p: p.isNotNull())
 

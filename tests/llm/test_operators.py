@@ -116,6 +116,15 @@ def test_license_names_and_notices(spark):
     assert [[(p["start"], p["label"]) for p in r["places"]] for r in found] == [[(2, "mit"), (4, "mit")], [(0, "mit")], [(0, "cc-by"), (0, "cc-by-nc")], [], [], []]
 
 
+def test_license_notices_with_other_words(spark):
+    """Each word outside the key phrase changed, dropped or followed by another, in a corpus that lacks it."""
+    words = "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files".split()
+    for i in (0, 3, 9, 16, 18):
+        texts = [" ".join(words[:i] + new + words[i + 1:]) for new in (["other"], [], [words[i], "other"])] + ["free of charge to any person"]
+        found = licenses.license_places(table(spark, texts)).orderBy("doc_id").collect()
+        assert [[p["label"] for p in r["places"]] for r in found] == [["mit"]] * 3 + [[]]
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "cdefg"}
     draw = random.Random(0)
