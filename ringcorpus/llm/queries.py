@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, language_kernel, language_model, licenses, personal_data, repeated_text, shingle_join, toxicity
+from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, language_kernel, language_model, licenses, manifest, personal_data, repeated_text, shingle_join, toxicity
 from ringcorpus.llm.documents import fold, read
 
 
@@ -91,3 +91,16 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     model, counts = language_model.train(docs.where(fold("id", 7) != 2))
     found = language_model.document_scores(docs, model, counts)
     return found.select(F.col("id").alias("doc_id"), (fold("id", 7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(int(model["tokens"])).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle proof of every document, checked against a copy of the table that lost the line feeds of every other text."""
+    docs = read(spark, root, "documents", "doc_id", "source", "lang", "n_chars", "text")
+    damaged = F.when(fold("doc_id", 2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+
+    def digest(text: Column) -> Column:
+        values = [F.col(c).cast("string") for c in ("doc_id", "source", "lang", "n_chars")] + [text]
+        return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values)), 256)
+
+    found = manifest.manifest(docs, "doc_id", "source", digest(F.col("text")), digest(damaged))
+    return found.select("doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
