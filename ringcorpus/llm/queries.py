@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, language_kernel, language_model, licenses, manifest, personal_data, repeated_text, shingle_join, toxicity
+from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, language_kernel, language_model, licenses, manifest, personal_data, repeated_text, shingle_join, toxicity, whitening
 from ringcorpus.llm.documents import fold, read
 
 
@@ -104,3 +104,8 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
 
     found = manifest.manifest(docs, "doc_id", "source", digest(F.col("text")), digest(damaged))
     return found.select("doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding in 32 uncorrelated components of equal variance."""
+    return whitening.whitened(read(spark, root, "embeddings", "vec_id", "embedding"), "vec_id", "embedding")
