@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, language_kernel, language_model, licenses, manifest, personal_data, repeated_text, shingle_join, toxicity, whitening
+from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, language_kernel, language_model, licenses, manifest, personal_data, repeated_bytes, repeated_text, shingle_join, toxicity, whitening
 from ringcorpus.llm.documents import fold, read
 
 
@@ -109,3 +109,9 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding in 32 uncorrelated components of equal variance."""
     return whitening.whitened(read(spark, root, "embeddings", "vec_id", "embedding"), "vec_id", "embedding")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the strings of 200 bytes or more that stand anywhere else."""
+    left = repeated_bytes.without_repeats(read(spark, root, "documents", "doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
