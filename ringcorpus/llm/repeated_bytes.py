@@ -29,8 +29,8 @@ from ringcorpus.llm.ragged import mix, starts_of
 from ringcorpus.llm.words import BASE, INVERSE, powers, slices
 from ringcorpus.session import materialize
 
-#: Rows on their way: ``first`` to ``last`` are places in the text of ``id``; settled ones are known to stand elsewhere too.
-ROWS = "name long, other long, id long, first int, last int, settled boolean"
+#: Rows on their way: a place in the text of ``id`` and how many follow it; settled ones are known to stand elsewhere too.
+ROWS = "name long, other long, id long, first int, more int, settled boolean"
 #: Up to so many places (of four bytes each) are sent to all executors.
 SENT = 4_000_000
 
@@ -83,9 +83,9 @@ class Batch:
         return at, names[at], mix(hashes.of(begins, ends) + (at - begins).astype(np.uint64))
 
     def rows(self, names: np.ndarray, others: np.ndarray, first: np.ndarray, last: np.ndarray, settled: bool) -> pa.RecordBatch:
-        places = [pa.array((x - self.starts[self.text[first]]).astype(np.int32)) for x in (first, last)]
+        places = [pa.array(x.astype(np.int32)) for x in (first - self.starts[self.text[first]], last - first)]
         values = [pa.array(names.view(np.int64)), pa.array(others.view(np.int64)), pa.array(self.ids[self.text[first]]), *places, pa.array(np.full(len(first), settled))]
-        return pa.RecordBatch.from_arrays(values, ["name", "other", "id", "first", "last", "settled"])
+        return pa.RecordBatch.from_arrays(values, ["name", "other", "id", "first", "more", "settled"])
 
     def settle(self, at: np.ndarray, names: np.ndarray, others: np.ndarray, width: int):
         """Rows for the stretches of places that repeat within the batch, and for one place of each name and context."""
@@ -115,7 +115,7 @@ def compared(rows: DataFrame, width: int) -> DataFrame:
         twin = twin | F.coalesce((near("other").over(order) == F.col("other")) & away, F.lit(False))
     leads = F.coalesce(F.lag("other").over(order) != F.col("other"), F.lit(True))
     asks = leads & (F.min("other").over(group) != F.max("other").over(group))
-    found = rows.select("id", F.greatest(F.col("first") - (width - 1), F.lit(0)).alias("first"), "last", (F.col("settled") | twin).alias("settled"), asks.alias("asks"))
+    found = rows.select("id", F.greatest(F.col("first") - (width - 1), F.lit(0)).alias("first"), (F.col("first") + F.col("more")).alias("last"), (F.col("settled") | twin).alias("settled"), asks.alias("asks"))
     return found.where("settled or asks")
 
 
@@ -177,7 +177,7 @@ def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
         for _, texts, (first, end) in parts(batches):
             places = np.flatnonzero(covered(len(texts.data), first, end - length + 1))
             names, others = (Hashes(texts.data, seed).all(length)[places] for seed in (1, 2))
-            yield from texts.settle(places, names, others, 1)
+            yield from texts.settle(places, names, others >> np.uint64(32), 1)
 
     def remove(batches):
         for part, texts, found in parts(batches):
