@@ -271,6 +271,29 @@ def codec(spark: SparkSession, path: str):
     return (lambda text: to_ids(text)), (lambda ids: to_bytes(ids))
 
 
+def round_trip(spark: SparkSession, path: str):
+    """A column function for a rank file: text to (ids, lossless), the latter telling whether the ids decode to the text.
+
+    Both ways are taken in one function, so that a task keeps one worker with one vocabulary."""
+    shared = spark.sparkContext.broadcast(tables(read_ranks(spark, path)))
+
+    def run(texts: pa.Array) -> pa.Array:
+        ids, sizes, same = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+        for _, some in slices(texts, ENCODED):
+            held = some.to_pylist()
+            part, counts = encode_texts(shared.value, held)
+            data, lengths = decode_ids(shared.value, part, counts)
+            ends = starts_of(lengths)
+            ids.append(part)
+            sizes.append(counts)
+            same.append(np.array([data[a:b].tobytes() == (t or "").encode() for t, a, b in zip(held, ends, ends[1:])]))
+        lists = pa.ListArray.from_arrays(pa.array(starts_of(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(ids)))
+        return pa.StructArray.from_arrays([lists, pa.array(np.concatenate(same))], ["ids", "lossless"])
+
+    function = F.arrow_udf(run, "struct<ids:array<int>,lossless:boolean>").asNondeterministic()
+    return lambda text: function(text)
+
+
 def token_digest(ids: Column) -> Column:
     """SHA-256 of the decimal ids joined by commas."""
     return F.sha2(F.array_join(ids.cast("array<string>"), ","), 256)

@@ -34,6 +34,8 @@ def test_tokens_equal_the_tiktoken_library(spark):
     rows = table(spark, texts).withColumn("ids", encode(F.col("text"))).withColumn("back", decode(F.col("ids"))).orderBy("doc_id").collect()
     for text, row in zip(texts, rows):
         assert row["ids"] == known.encode_ordinary(text or "") and bytes(row["back"]) == (text or "").encode()
+    both = table(spark, texts).select("doc_id", byte_bpe.round_trip(spark, path)(F.col("text")).alias("found")).orderBy("doc_id").collect()
+    assert [(r["found"]["ids"], r["found"]["lossless"]) for r in both] == [(r["ids"], True) for r in rows]
 
 
 @pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
