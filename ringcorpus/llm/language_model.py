@@ -86,7 +86,7 @@ def train(rows: DataFrame, part_words: int = PART_WORDS) -> tuple[dict, DataFram
 
 
 def fit_network(tokens: DataFrame) -> dict[str, np.ndarray]:
-    """The network fitted to all ``tokens`` (word ids of two bytes each). In each pass every partition goes on
+    """The network fitted to all ``tokens`` (word ids of two bytes each), the untrained one without any. In each pass every partition goes on
     from the same parameters with its own texts; their mean, weighted by words, is where the next pass starts."""
     p = gated_network.new_parameters(CLASSES, WIDTH, HIDDEN)
     state = (p, gated_network.new_squares(p))
@@ -117,7 +117,10 @@ def fit_network(tokens: DataFrame) -> dict[str, np.ndarray]:
             return pa.table({"at": group["at"][:1], "values": [(total / sum(group["words"].to_pylist())).astype(np.float32).tobytes()]})
 
         fitted = tokens.mapInArrow(fit, "at long, words long, values binary").groupBy("at").applyInArrow(mean, "at long, values binary")
-        values, at = np.frombuffer(b"".join(r["values"] for r in sorted(fitted.collect())), np.float32), 0
+        found = sorted(fitted.collect())
+        if not found:
+            break
+        values, at = np.frombuffer(b"".join(r["values"] for r in found), np.float32), 0
         for x in state:
             for k, v in x.items():
                 x[k] = values[at: at + v.size].reshape(v.shape)

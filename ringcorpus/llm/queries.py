@@ -73,8 +73,8 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is toxic, learned from four fifths of the labelled ones."""
     docs, part = read(spark, root, "documents", "doc_id", "text"), fold("doc_id", 5)
-    labelled = docs.where(part != 0).join(read(spark, root, "labels", "doc_id", "toxic"), "doc_id")
-    find = toxicity.toxic_passages(toxicity.train(labelled, calibrates=part == 4))
+    labels = read(spark, root, "labels", "doc_id", "toxic").where(part != 0)
+    find = toxicity.toxic_passages(toxicity.train(docs, labels, calibrates=part == 4))
     found = docs.select("doc_id", (part == 0).alias("held_out"), find(F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), F.size("found.passages").alias("n_passages"))
 

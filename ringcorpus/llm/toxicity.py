@@ -2,7 +2,7 @@
 
 1. Each word's log-odds (counted in documents) between toxic and clean documents, with the corpus as a Dirichlet prior, so that
    rare words need much evidence. Words whose log-odds stand out make the lexicon; all others cost a
-   little. Of copies and most near copies (equal least hash of four-word runs) one counts.
+   little. Of copies and close copies (same label, and equal least four-word runs under LIKENESS hashes) one counts.
 2. One linear scan of a text finds every segment whose score cannot be raised by growing or shrinking
    it: the toxic passages.
 3. In clean text the best segment of n words follows an extreme-value law, which tells how unlikely
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringcorpus.llm.ragged import distinct, starts_of
+from ringcorpus.llm.ragged import distinct, mix, starts_of
 from ringcorpus.llm.words import runs, slices, split_words
 from ringcorpus.session import materialize
 
@@ -32,6 +32,8 @@ PRIOR, LEAST_ODDS, LEAST_Z, LEXICON = 0.02, 1.5, 4.5, 20_000
 #: What a word outside the lexicon costs, as a share of the lexicon's mean score.
 COST = 0.04
 STEPS = 60
+#: About how many labelled rows are learned from at most, and by how many hashes copies are told.
+LABELLED, LIKENESS = 100_000, 3
 
 
 def segments(scores: list[float], places: list[int], cost: float) -> list[tuple[int, int, float]]:
@@ -97,21 +99,28 @@ def rising(chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.concatenate([np.full(int(n), v) for v, _, n in pools])
 
 
-def train(rows: DataFrame, calibrates: Column, key: str = "doc_id", text: str = "text", label: str = "toxic") -> dict:
-    """Learn from labelled rows (label 0 or 1): the lexicon where ``calibrates`` is false, chances where it is true."""
-    rows = rows.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("long").alias("label"), calibrates.alias("calibrates"))
+def train(rows: DataFrame, labels: DataFrame, calibrates: Column, key: str = "doc_id", text: str = "text", label: str = "toxic", most: int = LABELLED) -> dict:
+    """Learn from the texts of labelled rows (label 0 or 1): the lexicon where ``calibrates`` (of the key) is false, chances
+    where it is true. Above ``most`` labels, a share of them is taken by the hash of their keys. Chosen keys are sent to the texts."""
+    labels = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("long").alias("label"), calibrates.alias("calibrates"))
+    share = min(1.0, most / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    texts = rows.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "key")
 
     def likeness(texts: pa.Array) -> pa.Array:
         out = []
         for _, part in slices(texts):
             hashes, counts = runs(split_words(part, plain=True), 4, short=True)
-            ends = starts_of(counts)
-            out += [int(hashes[a:b].min()) >> 1 if b > a else 0 for a, b in zip(ends, ends[1:])]
-        return pa.array(out, pa.int64())
-
-    alike = F.arrow_udf(likeness, "long").asNondeterministic()(F.col("text"))
-    firsts = rows.where("not calibrates").select("key", alike.alias("alike")).groupBy("alike").agg(F.min("key").alias("key")).select("key")
-    learned = rows.where("not calibrates").join(firsts, "key", "left_semi")
+            found, has = np.zeros((len(part), LIKENESS), np.int64), counts > 0
+            for k in range(LIKENESS if has.any() else 0):
+                found[has, k] = np.minimum.reduceat(mix(hashes + np.uint64(k)), starts_of(counts)[:-1][has]).view(np.int64)
+            out += found.tolist()
+        return pa.array(out, pa.list_(pa.int64()))
+
+    alike = F.arrow_udf(likeness, "array<long>").asNondeterministic()(F.col("text"))
+    firsts = rows.where("not calibrates").select("key", "label", alike.alias("alike")).groupBy("alike", "label").agg(F.min("key").alias("key")).select("key", "label")
+    learned = texts.join(F.broadcast(materialize(firsts)), "key")  # no more rows than were chosen
 
     def count(batches):
         for batch in batches:

@@ -182,3 +182,24 @@ def test_the_network_learns_from_every_text(spark):
         model, counts = language_model.train(docs, part_words=part_words)
         found = language_model.document_scores(spark.createDataFrame([(0, "a b c d e f " * 50)], "id long, text string"), model, counts).first()
         assert found["score"] / found["n_tokens"] > -0.3
+
+
+def test_an_empty_table_gives_an_untrained_model(spark):
+    docs = spark.createDataFrame([], "id long, text string")
+    model, counts = language_model.train(docs)
+    assert language_model.document_scores(docs, model, counts).count() == 0
+    found = language_model.document_scores(spark.createDataFrame([(1, "a b")], docs.schema), model, counts).first()
+    assert (found["n_tokens"], found["n_known"]) == (3, 0) and found["score"] < 0
+
+
+def test_toxic_words_are_learned_from_texts_with_one_label_each(spark):
+    """Texts made up for this test; "blarg" stands for an insult. Copies of one toxic text labelled clean must not hide the others."""
+    texts = [" ".join(sentence(i, 60) + (["blarg"] * 3 if i % 4 == 0 else [])) for i in range(400)]
+    docs = table(spark, texts + [None, ""] + texts[:1] * 3)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)] + [(400, 0), (401, None), (402, 0), (403, 0), (404, 2), (999, 1)], "doc_id long, toxic int")
+    for most in (10**6, 300):
+        model = toxicity.train(docs, labels, calibrates=F.col("doc_id") % 3 == 0, most=most)
+        found = docs.select("doc_id", toxicity.toxic_passages(model)(F.col("text")).alias("f")).select("doc_id", "f.score").collect()
+        toxic = {r["doc_id"]: r["score"] for r in found if r["doc_id"] % 4 == 0 and r["doc_id"] < 400 or r["doc_id"] > 401}
+        assert min(toxic.values()) > max(r["score"] for r in found if r["doc_id"] not in toxic)
+    assert toxicity.train(docs.limit(0), labels.limit(0), calibrates=F.lit(True))["chances"].max() == 0
