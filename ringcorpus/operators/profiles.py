@@ -8,12 +8,15 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ringcorpus.functions.columns import MICROS_PER_DAY, WHITESPACE_CLASS
+from ringcorpus.functions.columns import MICROS_PER_DAY, WHITESPACE_CLASS, collapse_ws
+from ringcorpus.functions.html_udfs import FIGHTS, PROFILE_FIELDS, page_profile
 from ringcorpus.operators.extract import explode_fights
+from ringcorpus.operators.links import PROFILE_MARKER
+from ringcorpus.operators.raw import ordered_fetches
 from ringcorpus.session import materialize, ship_package
 
 PROFILE_TEXT_FIELDS = ["name", "nickname", "weight_class", "record", "stance", "reach", "height", "dob", "country"]
@@ -205,3 +208,26 @@ def finish_methods(profiles: DataFrame) -> DataFrame:
         "weight_class", "method_class", "fights", "athletes", F.round("avg_round", 6).alias("avg_round"),
         F.round(F.col("fights") / total, 6).alias("share"),
     )
+
+
+def athlete_url(url: Column) -> Column:
+    """The common form of an athlete page's url: no fragment, query or trailing slashes, scheme and host in lower case."""
+    page = F.regexp_replace(F.regexp_replace(url, r"(?s)[?#].*$", ""), "/+$", "")
+    form = r"(?s)^([A-Za-z][A-Za-z0-9+.\-]*://[^/]*)(.*)$"
+    return F.when(page.rlike(form), F.concat(F.lower(F.regexp_extract(page, form, 1)), F.regexp_extract(page, form, 2))).otherwise(page)
+
+
+def athlete_master(raw: DataFrame) -> DataFrame:
+    """One profile per athlete from all successful fetches under any spelling of the url: each field from the newest
+    fetch that has it, so a later page that lacks a field does not clear it. Pages are parsed where they are read;
+    only their profiles are shuffled, and collected before."""
+    pages = raw.where(F.col("status").between(200, 299) & F.contains("url", F.lit(PROFILE_MARKER)))
+    fetches = ordered_fetches(pages.withColumn("url", athlete_url(F.col("url"))), {"p": page_profile(F.coalesce("html", F.lit("")))})
+
+    def newest(field: str, present: Column) -> Column:
+        last = F.max(F.when(present, F.struct("fetched_at", "tie", F.col(f"p.{field}").alias("value"))))
+        return last["value"]
+
+    fields = [newest(f, collapse_ws(F.col(f"p.{f}")) != "").alias(f) for f in PROFILE_FIELDS]
+    fights = F.coalesce(newest("fights", F.size("p.fights") > 0), F.array().cast(FIGHTS)).alias("fights")
+    return fetches.groupBy("url").agg(*fields, fights, F.max("fetched_at").alias("last_fetched_at"))

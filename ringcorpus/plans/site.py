@@ -7,9 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringcorpus.functions.columns import canonical_url
 from ringcorpus.functions.urls import resolve_url
 from ringcorpus.operators import extract as X
 from ringcorpus.operators import links as L
+from ringcorpus.operators.authority import page_rank as rank_pages
+from ringcorpus.session import materialize
 from ringcorpus.sources.tables import read_table
 
 ALLOWED_DOMAINS = ("cagehub.test",)
@@ -108,6 +111,15 @@ def broken_links(spark: SparkSession, root: str) -> DataFrame:
     return L.broken_links(_archive(spark, root), ALLOWED_DOMAINS)
 
 
+def page_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Link authority of every page of the site, captured or only linked to."""
+    pages = _archive(spark, root)
+    edges = L.canonical_edges(pages, ALLOWED_DOMAINS).select(canonical_url(F.col("src")).alias("src"), "dst").distinct()
+    own = pages.where(L.ok_status("status")).select(canonical_url(F.col("url")).alias("url"))
+    edges = materialize(edges)
+    return rank_pages(own.union(edges.select("dst")).distinct(), edges.where("src <> dst"))
+
+
 def normalized_seeds(spark: SparkSession, root: str) -> DataFrame:
     """Distinct seed urls, trimmed, with the scheme and host lower-cased."""
     seeds = read_table(spark, root, "crawl_seeds", ["url"])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ringcorpus.functions import html_udfs as U
 from ringcorpus.operators import extract as X
+from ringcorpus.operators import profiles as P
 from ringcorpus.operators import raw as R
 from ringcorpus.operators.upsert import upsert_clean_docs as _upsert_docs
 from ringcorpus.operators.upsert import upsert_fields
@@ -64,6 +65,11 @@ def weight_class_changes(spark: SparkSession, root: str) -> DataFrame:
     return R.weight_class_changes(R.profile_history(_raw(spark, root)))
 
 
+def athlete_master(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per athlete with the newest known value of each field."""
+    return P.athlete_master(_raw(spark, root))
+
+
 def recrawl_candidates(spark: SparkSession, root: str, now: _dt.datetime = DEFAULT_NOW,
                        max_age_days: int = 14) -> DataFrame:
     """Pages whose latest fetch failed or is older than max_age_days."""
