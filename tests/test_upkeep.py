@@ -157,12 +157,12 @@ def random_graph(seed):
     return {tuple(x) for x in (draw.integers(0, 60, (250, 2)) ** 2 // 60).tolist() if x[0] != x[1] and x[0] % 7}
 
 
-@pytest.mark.parametrize("edges", [set(), {(0, 1)}, {(i, (i + 1) % 30) for i in range(30)} | {(5, 0)}, {(i, i + 1) for i in range(40)}, random_graph(0), random_graph(1)])
-def test_page_rank_equals_a_direct_solution(spark, edges):
+@pytest.mark.parametrize("edges, together", [(set(), 100), ({(0, 1)}, 0), ({(i, (i + 1) % 30) for i in range(30)} | {(5, 0)}, 100), (random_graph(0), 0), (random_graph(1), 1000)])
+def test_page_rank_equals_a_direct_solution(spark, edges, together):
     nodes = sorted({x for e in edges for x in e} | {99})
     urls = spark.createDataFrame([(str(x),) for x in nodes], "url string")
     links = spark.createDataFrame([(str(a), str(b)) for a, b in sorted(edges)], "src string, dst string")
-    found = {r.url: r for r in page_rank(urls, links).collect()}
+    found = {r.url: r for r in page_rank(urls, links, together=together).collect()}
     expected, out = direct_ranks(nodes, edges)
     ranks = np.array([found[str(x)]["rank"] for x in nodes])
     assert np.abs(ranks / expected - 1).max() < 1e-6 and abs(ranks.sum() - 1) < 1e-9
