@@ -13,6 +13,8 @@ from ringcorpus.operators import answers as A
 from ringcorpus.operators import profiles as P
 from ringcorpus.operators import search as Q
 from ringcorpus.operators import traffic as TR
+from ringcorpus.operators.chunks import chunk_documents
+from ringcorpus.operators.serve import serve
 from ringcorpus.session import DEFAULT_NOW, materialize, work_path
 from ringcorpus.sources.tables import read_table, scan_clean_docs
 
@@ -223,15 +225,27 @@ def build_prompts(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_questions(spark: SparkSession, root: str, generator=None, out: str | None = None) -> DataFrame:
     """Model answers with citations for every embedded question. Answers are
-    written once and read back, so a later reader never calls the model."""
+    written once and read back, so a later reader never calls the model;
+    finished calls are kept beside them, so neither does a repeated task."""
     questions = _embedded(spark, root, "/qa")
     hits = Q.vector_search(questions.select("req_id", "vector", "k"), _chunks(spark, root))
-    answers = A.generate_answers(A.build_prompts(questions, hits), hits, generator)
     folder = out or work_path(spark, "answers")
+    answers = A.generate_answers(A.build_prompts(questions, hits), hits, f"{folder.rstrip('/')}-calls", generator)
     answers.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
 
+def serve_requests(spark: SparkSession, root: str, embedder=None, generator=None, out: str | None = None) -> DataFrame:
+    """Passages for every logged search and question, found by the request's own text, and an answer to each question.
+    A run with the ``out`` folder of a stopped one goes on from its finished model calls."""
+    folder = out or work_path(spark, "served")
+    requests = _requests(spark, root, ["req_id", "route", "q", "k"]).where(F.col("route").isin("/search", "/qa") & (F.col("q") != ""))
+    requests = requests.select("req_id", "q", F.coalesce("k", F.lit(5)).alias("k"), (F.col("route") == "/qa").alias("asks"))
+    served = serve(requests, chunk_documents(_docs(spark, root)), f"{folder}/calls", embedder, generator)
+    served.write.mode("overwrite").parquet(f"{folder}/served")
+    return spark.read.parquet(f"{folder}/served")
+
+
 def extractive_answers(spark: SparkSession, root: str) -> DataFrame:
     """Model-free answers from keyword hits for every question."""
     questions = Q.search_requests_of(_requests(spark, root, ["req_id", "route", "q", "k"]), "/qa")
@@ -240,11 +254,6 @@ def extractive_answers(spark: SparkSession, root: str) -> DataFrame:
     return A.extractive_answers(questions, hits, docs)
 
 
-def scan_docs(spark: SparkSession, root: str) -> DataFrame:
-    """url and text of the clean-document store ('' for missing text)."""
-    return scan_clean_docs(spark, root)
-
-
 def approximate_vector_search(spark: SparkSession, root: str) -> DataFrame:
     """Nearest chunks for every cached query vector from the byte-quantised
     index scan with exact rescoring."""
