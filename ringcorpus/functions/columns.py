@@ -69,9 +69,26 @@ def _fold_table():
 _FOLD_FROM, _FOLD_TO = _fold_table()
 
 
+#: The letters that Korean syllables are made of: first consonants, vowels and last consonants.
+_LEADS, _VOWELS, _TAILS = ("".join(map(chr, range(a, a + n))) for a, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
+
+
+def _syllable_letters(text: Column) -> Column:
+    """Korean syllables taken apart into their letters. A syllable's number counts last consonants fastest (28, with none), then vowels."""
+    n = len(_TAILS) + 1
+
+    def letters(c: Column) -> Column:
+        code = F.ascii(c) - ord("가")
+        lead, vowel, tail = F.floor(code / (n * len(_VOWELS))), F.floor(code / n) % len(_VOWELS), code % n
+        parts = [F.substring(F.lit(chars), at.cast("int"), F.lit(1)) for chars, at in ((_LEADS, lead + 1), (_VOWELS, vowel + 1), (_TAILS, tail))]
+        return F.when(c.between("가", "힣"), F.concat(*parts[:2], F.when(tail > 0, parts[2]).otherwise(""))).otherwise(c)
+
+    return F.when(text.rlike("[가-힣]"), F.array_join(F.transform(F.split(text, ""), letters), "")).otherwise(text)
+
+
 def fold_diacritics(text: Column) -> Column:
     """Remove diacritics: canonical decomposition with combining marks dropped."""
-    return F.translate(text, _FOLD_FROM, _FOLD_TO)
+    return _syllable_letters(F.translate(text, _FOLD_FROM, _FOLD_TO))
 
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"

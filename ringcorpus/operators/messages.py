@@ -5,13 +5,43 @@ noted."""
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringcorpus.operators.ordered import PIECES, ROWS_PER_RANGE, OrderedGroups
+from ringcorpus.session import ship_package
+
+#: How the parser types whole numbers, and numbers of which it no longer tells whether they were written as whole ones.
+INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
+UNCLEAR_TYPES = r"^(DECIMAL\((19|[23]\d),0\)|DOUBLE|FLOAT)$"
+
+
+def _refuse(name: str):
+    raise ValueError(f"{name} is no JSON")
+
+
+def _rewritten(value: str | None) -> str | None:
+    """A JSON object with each key once (the last counts) and a short status of the same kind; null for anything else."""
+    try:
+        found = json.loads(value, parse_constant=_refuse) if value else None
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(found, dict):
+        return None
+    if type(found.get("status")) in (int, float):
+        status = found["status"]
+        found["status"] = 0.5 if isinstance(status, float) else status if abs(status) < 10**17 else 10**17
+    return json.dumps(found)
+
 
-#: How the parser types whole numbers: those of 19 digits and more are decimals.
-INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\((19|[23]\d),0\))$"
+def _parsed_again(value: F.Column, unclear: F.Column) -> F.Column:
+    """The few values that the parser refuses or leaves unclear, read in Python."""
+    ship_package()
+    rewrite = F.arrow_udf(lambda values: pa.array([_rewritten(v) for v in values.to_pylist()], pa.string()), "string").asNondeterministic()
+    return rewrite(F.when(unclear, value))
 
 
 def _v(value: F.Column) -> F.Column:
@@ -37,6 +67,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     'validate'), ``error`` and the parsed url, title, status and html."""
     columns = messages.columns
     messages, v = messages.withColumn("_parsed", _v(F.col("value"))), F.col("_parsed")
+    unclear = v.isNull() | F.coalesce(_kind(_field(v, "$.status")).rlike(UNCLEAR_TYPES), F.lit(False))
+    messages = messages.withColumn("_unclear", unclear).withColumn("_again", _parsed_again(F.col("value"), F.col("_unclear")))
+    messages = messages.withColumn("_parsed", F.when(F.col("_unclear"), F.call_function("try_parse_json", F.col("_again"))).otherwise(v))
     is_object = F.coalesce(F.startswith(_kind(v), F.lit("OBJECT")), F.lit(False))
     url_kind = _kind(_field(v, "$.url"))
     status_kind = _kind(_field(v, "$.status"))

@@ -50,7 +50,7 @@ def fetch_with_retries(fetch: FetchFunction, urls: list[str], attempts: int, bac
     return answers
 
 
-def function_fetcher(fetch: FetchFunction, delay_s: float = 0.8, attempts: int = 3, batch: int = 8,
+def function_fetcher(fetch: FetchFunction, delay_s: float = 0.8, attempts: int = 4, batch: int = 8,
                      backoff_s: float = 1.0, partitions: int | None = None):
     """A crawl fetcher around ``fetch``: at most ``batch`` urls of one host
     per call, ``delay_s`` seconds between calls to a host, a 3xx answer with
