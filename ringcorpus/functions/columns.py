@@ -30,10 +30,6 @@ def url_host(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^@/?#]*@)?(\[[^\]]*\]|[^:/?#]*)", 1))
 
 
-def _nullif_empty(c: Column) -> Column:
-    return F.when(c == "", F.lit(None)).otherwise(c)
-
-
 def canonical_url(url: Column) -> Column:
     """Canonical request form of a URL: fragment dropped, scheme and host
     lower-cased, query parameters sorted as whole ``name=value`` strings."""

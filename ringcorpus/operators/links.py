@@ -36,12 +36,6 @@ def extract_links(pages: DataFrame, contains: str = PROFILE_MARKER) -> DataFrame
     )
 
 
-def links_from_anchors(anchors: DataFrame, contains: str = PROFILE_MARKER) -> DataFrame:
-    """Profile links (url, href) from an anchors table."""
-    matching = F.filter("anchors", lambda a: F.contains(a["href"], F.lit(contains)))
-    return anchors.select("url", F.explode(matching).alias("a")).select("url", F.col("a.href").alias("href"))
-
-
 def next_from_anchors(anchors: DataFrame) -> DataFrame:
     """url, href of the first next-page anchor; an empty href gives no row."""
     marked = F.filter(

@@ -95,23 +95,3 @@ def function_fetcher(fetch: FetchFunction, delay_s: float = 0.8, attempts: int =
         return keyed.mapInPandas(fetch_partition, schema)
 
     return fetcher
-
-
-class ArchiveSite:
-    """A fetch function answering from a captured site stored as a Parquet
-    file (url, status, headers, html), for running a crawl without a
-    network. Each call reads only the rows of the asked urls."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, urls: Sequence[str]) -> list:
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(self.path, columns=["url", "status", "headers", "html"],
-                              filters=[("url", "in", list(urls))])
-        found = {}
-        for row in table.to_pylist():
-            headers = dict(row["headers"] or [])
-            found[row["url"]] = (row["status"], headers, row["html"])
-        return [found.get(u) for u in urls]
