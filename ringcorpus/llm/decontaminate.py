@@ -3,12 +3,12 @@
 Case and punctuation are ignored. Spaced seeds: a mask covers twelve consecutive words but hashes only
 some of them, so a changed word spoils few seeds. Hashes of the benchmark's seeds are looked up at
 every position of every text under the same masks. Each hit names an alignment of text and item, and
-that alignment is compared word by word: a word in common counts 1, another -3, and the best stretch
-must have ``least_words`` words in common (all words of an item that has fewer).
+that alignment is compared word by word: a word in common counts 1, another -3. Every stretch that no longer
+or shorter one beats is a passage if it has ``least_words`` words in common (all words of an item that has fewer).
 
 An item shorter than a mask must occur unchanged; one of fewer than five words matches nothing, nor do
-null or empty texts and items. A text that holds an item several times reports its best stretch; equal
-items are reported each, repeated rows get equal results.
+null or empty texts and items. A text that holds an item several times reports each place; of passages
+that overlap, the one with the most words in common. Equal items are reported each, repeated rows get equal results.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringcorpus.llm.ragged import gather, mix, starts_of
+from ringcorpus.llm.toxicity import segments
 from ringcorpus.llm.words import Words, runs, slices, split_words
 
 #: Which of twelve consecutive words a seed looks at.
@@ -71,8 +72,17 @@ def stretch(same: np.ndarray) -> tuple[int, int, int]:
     return int(same[start:end].sum()), start, end
 
 
-def matches(bench: dict, texts: pa.Array, least_words: int) -> dict[tuple[int, int], tuple[int, int, int]]:
-    """For (text, item) in common the words shared, and start and end of the stretch in the text's words."""
+def apart(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Of stretches (words in common, start, end) that overlap, the one with the most words in common; in order of start."""
+    kept: list[tuple[int, int, int]] = []
+    for common, start, end in sorted(found, key=lambda x: (-x[0], x[1:])):
+        if all(end <= a or start >= b for _, a, b in kept):
+            kept.append((common, start, end))
+    return sorted(kept, key=lambda x: x[1])
+
+
+def matches(bench: dict, texts: pa.Array, least_words: int) -> dict[tuple[int, int], list[tuple[int, int, int]]]:
+    """For (text, item) every stretch in common: the words shared, and its start and end in the text's words."""
     words = split_words(texts, plain=True)
     starts = starts_of(words.counts)
     keys, row, at = seeds(words)
@@ -85,14 +95,18 @@ def matches(bench: dict, texts: pa.Array, least_words: int) -> dict[tuple[int, i
     first, last = np.searchsorted(bench["keys"], keys[on]), np.searchsorted(bench["keys"], keys[on], "right")
     places = gather(bench["at"], first, last - first)
     row, at = np.repeat(row[on], last - first), np.repeat(at[on], last - first)
-    best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    every: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
     for text, item, shift in np.unique(np.stack((row, bench["row"][places], at - places), 1), axis=0).tolist():
         a, size = bench["starts"][item], bench["counts"][item]
         begin, end = max(a + shift, starts[text]), min(a + shift + size, starts[text + 1])
-        common, s, e = stretch(words.hashes[begin:end] == bench["hashes"][begin - shift: end - shift])
-        if common >= min(least_words, size) and common > best.get((text, item), (0,))[0]:
-            best[text, item] = (common, int(begin - starts[text] + s), int(begin - starts[text] + e))
-    return best
+        same, least = words.hashes[begin:end] == bench["hashes"][begin - shift: end - shift], min(least_words, size)
+        if stretch(same)[0] < least:
+            continue
+        at = np.flatnonzero(same)
+        for first, last, _ in segments([1.0] * len(at), at.tolist(), 3.0):
+            if (common := int(same[first: last + 1].sum())) >= least:
+                every.setdefault((text, item), []).append((common, int(begin - starts[text] + first), int(begin - starts[text] + last + 1)))
+    return {pair: apart(found) for pair, found in every.items()}
 
 
 def benchmark_overlaps(benchmark: DataFrame, key: str = "item_id", text: str = "text", least_words: int = 12):
@@ -110,8 +124,9 @@ def benchmark_overlaps(benchmark: DataFrame, key: str = "item_id", text: str = "
         def run(texts: pa.Array) -> pa.Array:
             out: list[list[dict]] = [[] for _ in range(len(texts))]
             for at, part in slices(texts):
-                for (row, item), (common, start, end) in sorted(matches(bench.value, part, least_words).items()):
-                    out[at + row].append({"item_id": bench.value["ids"][item], "common_words": common, "item_words": int(bench.value["counts"][item]), "start": start, "end": end})
+                for (row, item), passages in sorted(matches(bench.value, part, least_words).items()):
+                    out[at + row] += [{"item_id": bench.value["ids"][item], "common_words": common, "item_words": int(bench.value["counts"][item]), "start": start, "end": end}
+                                      for common, start, end in passages]
             return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), *((c, pa.int32()) for c in ("common_words", "item_words", "start", "end"))])))
 
         return F.arrow_udf(run, kind).asNondeterministic()

@@ -86,6 +86,16 @@ def test_benchmark_passages_are_found_with_changed_words(spark):
     assert sorted(map(tuple, found)) == [(0, 1, 40), (1, 1, 37), (5, 4, 6)]
 
 
+def test_every_passage_of_a_benchmark_item_is_found(spark):
+    """Two copies of an item, and an item whose middle was replaced, give two passages each."""
+    item = sentence(5, 60)
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    texts = [" ".join(item + sentence(6, 30) + item), " ".join(item[:20] + ["other"] * 15 + item[35:]), " ".join(item[:8] + ["other"] * 40 + item[48:])]
+    find = decontaminate.benchmark_overlaps(items)
+    found = table(spark, texts).select("doc_id", F.explode(find(F.col("text"))).alias("p")).select("doc_id", "p.common_words", "p.start", "p.end").collect()
+    assert sorted(map(tuple, found)) == [(0, 60, 0, 60), (0, 60, 90, 150), (1, 20, 0, 20), (1, 25, 35, 60), (2, 12, 48, 60)]
+
+
 def test_nearest_vectors_equal_all_scores(spark):
     draw = np.random.default_rng(0)
     vectors = [draw.integers(-3, 4, 6).astype(float).tolist() for _ in range(300)] + [None, [None] * 6, [float("nan")] * 6, [1.0], []]
