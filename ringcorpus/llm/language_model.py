@@ -28,9 +28,9 @@ OTHER, END = 0, 1
 CLASSES, WIDTH, HIDDEN = 48, 48, 32
 #: Words that make up at least one in so many travel with the model, so there are at most as many.
 FREQUENT = 1_000_000
-#: Training text is dealt into parts of about PART_WORDS words, but at most PARTS parts, which are fitted side
-#: by side; a part is read BLOCK words at a time. Parameters are averaged after each pass, SLICE numbers in a row.
-PARTS, PART_WORDS, BLOCK, PASSES, SLICE = 256, 1_000_000, 400_000, 3, 1 << 14
+#: Training text is dealt into parts of about PART_WORDS words, which are fitted side by side; a part is read BLOCK words
+#: at a time. Parameters are averaged after each pass, first within LOTS lots of parts, SLICE numbers in a row.
+PART_WORDS, BLOCK, PASSES, SLICE, LOTS = 1_000_000, 400_000, 3, 1 << 14, 64
 
 
 def word_counts(rows: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def train(rows: DataFrame, part_words: int = PART_WORDS) -> tuple[dict, DataFram
             out += [tokens[a:b].tobytes() for a, b in zip(ends, ends[1:])]
         return pa.array(out, pa.binary())
 
-    parts = int(max(1, min(PARTS, model["tokens"] // part_words)))
+    parts = int(max(1, model["tokens"] // part_words))
     tokens = rows.select("id", F.arrow_udf(encode, "binary")(F.col("text")).alias("tokens"))
     tokens = tokens.repartition(parts, F.xxhash64("id")).sortWithinPartitions(F.xxhash64("id", F.lit(1)), "id").select("tokens")
     model["network"] = fit_network(materialize(tokens))
@@ -114,9 +114,12 @@ def fit_network(tokens: DataFrame) -> dict[str, np.ndarray]:
         def mean(group: pa.Table) -> pa.Table:
             group = group.sort_by([("words", "ascending"), ("values", "ascending")])
             total = sum(n * np.frombuffer(v, np.float32).astype(float) for n, v in zip(group["words"].to_pylist(), group["values"].to_pylist()))
-            return pa.table({"at": group["at"][:1], "values": [(total / sum(group["words"].to_pylist())).astype(np.float32).tobytes()]})
+            words = sum(group["words"].to_pylist())
+            return pa.table({"at": group["at"][:1], "words": [words], "values": [(total / words).astype(np.float32).tobytes()]})
 
-        fitted = tokens.mapInArrow(fit, "at long, words long, values binary").groupBy("at").applyInArrow(mean, "at long, values binary")
+        kind = "at long, words long, values binary"
+        fitted = tokens.mapInArrow(fit, kind).withColumn("lot", F.spark_partition_id() % LOTS)
+        fitted = fitted.groupBy("at", "lot").applyInArrow(mean, kind).groupBy("at").applyInArrow(mean, kind)
         found = sorted(fitted.collect())
         if not found:
             break
