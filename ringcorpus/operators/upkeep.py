@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringcorpus.operators.chunks import INDEX_DIM, Embedder, chunk_documents, chunk_point_id, embed_column
-from ringcorpus.operators.search import valid_vector
+from ringcorpus.operators.search import KeywordIndex, valid_vector
 from ringcorpus.session import materialize
 from ringcorpus.sources.tables import spread
 
@@ -58,6 +58,27 @@ def renewed_chunks(texts: DataFrame, index: DataFrame, embedder: Embedder | None
     return materialize(every.select(chunk_point_id(F.col("url"), F.col("chunk_id")).alias("id"), "url", "chunk_id", "text", "vector", "fresh"))
 
 
+def refreshed_index(old: KeywordIndex, due: DataFrame, new: KeywordIndex) -> KeywordIndex:
+    """``old`` with the entries of all urls in ``due`` replaced by those in ``new``. Postings stay sorted by term."""
+    def merged(before: DataFrame, after: DataFrame) -> DataFrame:
+        return before.join(due.select("url"), "url", "left_anti").unionByName(after).select(*after.columns)
+
+    return KeywordIndex(merged(old.documents, new.documents), merged(old.postings, new.postings).sortWithinPartitions("term", "url"))
+
+
+def changed_terms(old: KeywordIndex, due: DataFrame, new: KeywordIndex) -> DataFrame:
+    """term, docs_before, docs_after, occurrences_before, occurrences_after of every term for which one of the two
+    numbers changes. Only the postings of the urls in ``due`` are compared; totals are taken for changed terms alone."""
+    gone = old.postings.join(due.select("url"), "url", "left_semi").select("term", F.lit(-1).alias("docs"), (-F.col("tf")).alias("tf"))
+    come = new.postings.select("term", F.lit(1).alias("docs"), "tf")
+    moved = gone.unionByName(come).groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("tf").alias("tf")).where("docs <> 0 or tf <> 0")
+    totals = old.postings.join(moved.select("term"), "term", "left_semi").groupBy("term").agg(
+        F.count("*").alias("docs_before"), F.sum("tf").alias("occurrences_before"))
+    both = moved.join(totals, "term", "left").fillna(0, ["docs_before", "occurrences_before"])
+    return both.select("term", "docs_before", (F.col("docs_before") + F.col("docs")).alias("docs_after"),
+                       "occurrences_before", (F.col("occurrences_before") + F.col("tf")).alias("occurrences_after"))
+
+
 def gone_pages(raw: DataFrame) -> DataFrame:
     """url, last_fetched_at of every url whose rows at its latest fetch all say that the page is gone."""
     here = ~F.coalesce(F.col("status").isin(*GONE_STATUS), F.lit(False))

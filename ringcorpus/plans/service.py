@@ -139,10 +139,10 @@ def term_postings(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return spark.read.parquet(folder)
 
 
-def text_search(spark: SparkSession, root: str) -> DataFrame:
-    """Keyword (BM25) top-k documents for every search request."""
+def text_search(spark: SparkSession, root: str, index: Q.KeywordIndex | None = None) -> DataFrame:
+    """Keyword (BM25) top-k documents for every search request, from a stored index where one is given."""
     reqs = Q.search_requests_of(_requests(spark, root, ["req_id", "route", "q", "k"]))
-    return Q.text_search(reqs, _docs(spark, root))
+    return Q.text_search(reqs, index or _docs(spark, root))
 
 
 def regex_search(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Jobs that keep the clean documents, the profiles and the vector index in step with the raw pages.
+"""Jobs that keep the clean documents, the profiles, the vector index and the keyword index in step with the raw pages.
 
-Each run writes a complete set of the three stores into one new folder and then makes it current with one rename, so
+Each run writes a complete set of its stores into one new folder and then makes it current with one rename, so
 readers see all of a run or nothing. ``stores`` is the folder that holds them (by default ``root``); the folder
 of the current set can be passed as ``stores`` of the next run.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ringcorpus.functions import html_udfs as U
 from ringcorpus.operators import upkeep as K
+from ringcorpus.operators.search import KeywordIndex, keyword_index
 from ringcorpus.operators.upsert import upsert_clean_docs, upsert_fields
 from ringcorpus.session import DEFAULT_NOW, materialize, work_path
 from ringcorpus.sources.sinks import SnapshotStore
@@ -62,6 +63,33 @@ def refresh_corpus(spark: SparkSession, root: str, stores: str | None = None, em
         doc_chunks=index.join(due.select("url"), "url", "left_anti").unionByName(chunks.drop("fresh")).select(*K.INDEX_COLUMNS))
 
 
+def read_keyword_index(spark: SparkSession, folder: str) -> KeywordIndex:
+    """A stored keyword index: the folder of the current set of stores of ``store_keyword_index`` or ``refresh_keyword_index``."""
+    return KeywordIndex(*(read_table(spark, folder, name) for name in KeywordIndex._fields))
+
+
+def store_keyword_index(spark: SparkSession, root: str, out: str, stop_words=None) -> KeywordIndex:
+    """Build the keyword index of all clean documents, with postings sorted by term, and make it the current one in ``out``."""
+    built = keyword_index(read_table(spark, root, "clean_docs", ["url", "text"]), stop_words)
+    postings = built.postings.repartitionByRange("term").sortWithinPartitions("term", "url")
+    _replace_stores(spark, out, spark.createDataFrame([], "term string"), documents=built.documents, postings=postings)
+    return read_keyword_index(spark, current_stores(spark, out))
+
+
+def refresh_keyword_index(spark: SparkSession, root: str, index: str | None = None, out: str | None = None, stop_words=None) -> DataFrame:
+    """Bring the keyword index up to date with pages fetched after their document was written: one row per term whose number of
+    documents or occurrences changes. ``index`` is the folder of a stored index, which is built first where there is none;
+    with one, only the new texts of due pages are split into terms."""
+    out = out or work_path(spark, "keyword_index")
+    old = read_keyword_index(spark, index) if index else store_keyword_index(spark, root, out, stop_words)
+    raw = read_table(spark, root, "raw_pages", ["url", "fetched_at", "html"])
+    due = materialize(K.due_pages(raw, read_table(spark, root, "clean_docs", ["url", "text", "updated_at"])))
+    texts = materialize(spread(K.pages_at(raw, due)).select("url", U.clean_text(F.col("html")).alias("text")))
+    new = keyword_index(texts, stop_words)
+    new = new._replace(postings=materialize(new.postings))
+    return _replace_stores(spark, out, K.changed_terms(old, due, new), **K.refreshed_index(old, due, new)._asdict())
+
+
 def prune_gone_pages(spark: SparkSession, root: str, stores: str | None = None, out: str | None = None) -> DataFrame:
     """Remove pages that the site no longer has from all three stores: url, last_fetched_at and the rows removed from each
     (documents, profiles, chunks). A page is gone when its latest fetch says so; other errors may pass."""

@@ -14,7 +14,8 @@ from ringcorpus.functions import html as H
 from ringcorpus.operators.authority import page_rank
 from ringcorpus.operators.chunks import HashingEmbedder
 from ringcorpus.operators.profiles import athlete_master
-from ringcorpus.plans import site, stores, upkeep
+from ringcorpus.operators.search import keyword_index
+from ringcorpus.plans import service, site, stores, upkeep
 
 
 def day(n):
@@ -175,3 +176,32 @@ def test_page_rank_of_the_captured_site(spark, sf001):
     expected, _ = direct_ranks(found["url"].tolist(), edges)
     assert found["url"].is_unique and np.abs(found["rank"] / expected - 1).max() < 1e-6 and found["links_in"].sum() == len(edges)
     assert site.page_rank(spark, sf001).where(F.col("rank") < 0.15 / len(found)).count() == 0
+
+
+def index_rows(index):
+    return [sorted((tuple(map(str, r)) for r in rows.select(*columns).collect())) for rows, columns in
+            ((index.documents, ["url", "text"]), (index.postings, ["term", "url", "tf", "doc_len", "places"]))]
+
+
+def test_keyword_index_follows_changed_pages(spark, scratch):
+    # pages and documents made up for this test
+    raw = [("a", 200, day(9), "<p>guard guard sweep"), ("b", 200, day(9), None), ("new", 200, day(3), "<p>lock the sweep"), ("kept", 200, day(1), "<p>other")]
+    docs = [("a", "guard punch", day(6)), ("b", "punch", day(6)), ("kept", "lock", day(2)), ("none", None, day(2))]
+    write_stores(spark, f"{scratch}/in", raw + raw[:1], docs, [])
+    found = upkeep.refresh_keyword_index(spark, f"{scratch}/in", out=f"{scratch}/out")
+    assert sorted(map(tuple, found.collect())) == [("guard", 1, 1, 1, 2), ("lock", 1, 2, 1, 2), ("punch", 2, 0, 2, 0), ("sweep", 0, 2, 0, 2)]
+    now = upkeep.current_stores(spark, f"{scratch}/out")
+    again = upkeep.refresh_keyword_index(spark, f"{scratch}/in", index=now, out=f"{scratch}/out")
+    assert again.count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refreshed_index_equals_a_new_one(spark, data_dir, scratch, scale):
+    root = f"{data_dir}/{scale}"
+    upkeep.refresh_corpus(spark, root, out=f"{scratch}/stores")
+    upkeep.refresh_keyword_index(spark, root, out=f"{scratch}/index")
+    refreshed = upkeep.read_keyword_index(spark, upkeep.current_stores(spark, f"{scratch}/index"))
+    docs = spark.read.parquet(f"{upkeep.current_stores(spark, f'{scratch}/stores')}/clean_docs.parquet")
+    assert index_rows(refreshed) == index_rows(keyword_index(docs))
+    hits = [sorted(map(tuple, service.text_search(spark, root, index).collect())) for index in (refreshed, keyword_index(docs))]
+    assert hits[0] == hits[1] and hits[0]
