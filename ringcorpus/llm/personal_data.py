@@ -5,7 +5,8 @@ Well-formed data is found by exact formats (``certain_spans``). Data in other sp
 with high recall propose spans, which may overlap; boosted trees judge each by its format and its
 surroundings; and a threshold for each kind, set on rows that the trees did not see, selects those to
 redact. The trees learn from the corpus itself: well-formed spans, and the same spans respelled, are
-examples of personal data; every other proposal is an example of what is not.
+examples of personal data; every other proposal is an example of what is not. They come from a bounded sample
+of texts; a kind that is rare there takes its well-formed spans from all texts, each in several spellings.
 
 Spans are in code points, the end exclusive. Null and empty texts have none. Texts are read whole;
 repeated rows get equal results. A corpus without well-formed data to learn from gets the certain
@@ -18,7 +19,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringcorpus.llm.boosting import Boosted
@@ -36,6 +37,8 @@ DOTTED = re.compile(r"(?<![0-9])[0-9]{1,4}(?: ?\. ?[0-9]{1,4}){3}(?![0-9])")
 NUMBER = re.compile(r"[+(]?(?<![0-9])[0-9](?:[ ()./-]{0,2}[0-9]){6,24}(?![0-9])")
 MARK = re.compile(r"[0-9@]|[(\[]at[)\]]")
 PRECISION = 0.98
+#: A kind with fewer examples in the sample is rare. Fewer than ENOUGH in all are repeated to that number.
+RARE, ENOUGH = 100, 60
 
 
 def luhn(digits: str) -> bool:
@@ -76,7 +79,7 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
 
 def proposals(text: str) -> list[tuple[int, int, int]]:
     """Everything that may be personal data, as (kind, start, end)."""
-    out = [(0, s, m.end()) for m in AT.finditer(text) if (s := local_part(text, m.start(), max(0, m.start() - 64))) < m.start()]
+    out = [(0, s, m.end()) for m in AT.finditer(text) if (s := local_part(text, m.start(), 0)) < m.start()]
     out += [(1, *m.span()) for m in DOTTED.finditer(text)]
     numbers = [m.span() for m in NUMBER.finditer(text)]
     return out + [(kind, a, b) for kind in (2, 3) for a, b in numbers]
@@ -107,6 +110,29 @@ def respelled(kind: int, span: str) -> str:
     return span.lstrip("+")
 
 
+def spellings(kind: int, span: str) -> list[str]:
+    """Further ways to write well-formed data, for kinds with few examples."""
+    if kind == 0:
+        name, host = span.split("@")
+        return [name + at + host for at in (" (at) ", " [at] ", "(at)", " @ ")] + [f"{name} (at) {host.replace('.', ' (dot) ')}"]
+    if kind == 1:
+        return [span.replace(".", dot) for dot in (" . ", ". ", " .")]
+    digits = only_digits(span)
+    if kind == 2:
+        return [sign.join(digits[i: i + 4] for i in range(0, len(digits), 4)) for sign in (".", "/", " ", "  ")]
+    return [span[1:], span[1:].replace(" ", "."), span[1:].replace("-", " "), digits]
+
+
+def rare_examples(text: str, kinds: list[int]) -> list[tuple[int, int, list[float]]]:
+    """(kind, 1, features) of a text's certain spans of these kinds, as they stand and in other spellings."""
+    out = []
+    for kind, a, b in certain_spans(text):
+        before, after = text[max(0, a - 30): a], text[b: b + 30]
+        for span in [text[a:b], *spellings(kind, text[a:b])] if kind in kinds else []:
+            out.append((kind, 1, features(before + span + after, kind, len(before), len(before) + len(span))))
+    return out
+
+
 def examples(text: str) -> list[tuple[int, int, list[float]]]:
     """(kind, label, features) of a text's proposals and of its certain spans respelled."""
     certain = certain_spans(text)
@@ -128,10 +154,12 @@ def fit(found: list[tuple[int, int, list[float]]]) -> dict[int, tuple[Boosted, f
     model = {}
     for kind in range(len(KINDS)):
         rows = [(label, x) for k, label, x in found if k == kind]
+        known = [r for r in rows if r[0]]
+        if not known:
+            continue
+        rows += known * (-(-ENOUGH // len(known)) - 1)
         y, x = np.array([r[0] for r in rows], float), np.array([r[1] for r in rows], float)
         held = np.arange(len(rows)) % 3 == 2
-        if y[held].sum() < 20 or y[~held].sum() < 40:
-            continue
         trees = Boosted().fit(x[~held], y[~held])
         score = trees.predict(x[held])
         order = np.argsort(-score, kind="stable")
@@ -162,17 +190,27 @@ def find_spans(text: str, model: dict) -> list[tuple[int, int, int, float]]:
 
 def train(rows: DataFrame, text: str = "text", key: str = "doc_id", fit_rows: int = 20_000, fit_examples: int = 30_000) -> dict:
     """Learn from the proposals in about ``fit_rows`` texts, taken by a hash of their key; at most
-    ``fit_examples`` of them come to the driver."""
+    ``fit_examples`` of them come to the driver, and a tenth of that for each kind that is rare among them."""
 
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"kind": k, "label": y, "x": [float(v) for v in x]} for k, y, x in examples(t)] if t and MARK.search(t) else [] for t in texts.to_pylist()],
-                        pa.list_(pa.struct([("kind", pa.int32()), ("label", pa.int32()), ("x", pa.list_(pa.float64()))])))
+    def proposed(texts: DataFrame, find) -> DataFrame:
+        def run(values: pa.Array) -> pa.Array:
+            return pa.array([[{"kind": k, "label": y, "x": [float(v) for v in x]} for k, y, x in find(t)] if t and MARK.search(t) else [] for t in values.to_pylist()],
+                            pa.list_(pa.struct([("kind", pa.int32()), ("label", pa.int32()), ("x", pa.list_(pa.float64()))])))
+
+        texts = texts.where(F.col(text).rlike("[0-9@]"))
+        found = texts.select(F.explode(F.arrow_udf(run, "array<struct<kind:int,label:int,x:array<double>>>")(F.col(text))).alias("e")).select("e.*")
+        return found.withColumn("place", F.xxhash64("kind", "label", "x"))
 
     share = -(-BUCKETS * fit_rows // max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64(key), F.lit(BUCKETS)) < share).where(F.col(text).rlike("[0-9@]"))
-    found = sample.select(F.explode(F.arrow_udf(run, "array<struct<kind:int,label:int,x:array<double>>>")(F.col(text))).alias("e")).select("e.*")
-    found = found.orderBy(F.xxhash64("kind", "label", "x")).limit(fit_examples)
-    return fit([(r[0], r[1], list(r[2])) for r in found.collect()])
+    sample = rows.where(F.pmod(F.xxhash64(key), F.lit(BUCKETS)) < share)
+    found = [(r[0], r[1], list(r[2])) for r in proposed(sample, examples).orderBy("place").limit(fit_examples).collect()]
+    rare = [kind for kind in range(len(KINDS)) if sum(k == kind and y for k, y, _ in found) < RARE]
+    if not rare:
+        return fit(found)
+    more = proposed(rows, lambda t: rare_examples(t, rare)).distinct()
+    for group in (["kind", F.pmod("place", F.lit(1024))], ["kind"]):  # first in parts, so that no task gets all of a kind
+        more = more.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy("place"))).where(F.col("n") <= fit_examples // 10)
+    return fit([e for e in found if not (e[0] in rare and e[1])] + [(r[0], r[1], list(r[2])) for r in more.orderBy("kind", "place").collect()])
 
 
 def personal_spans(model: dict):

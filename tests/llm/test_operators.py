@@ -121,6 +121,24 @@ def test_personal_data_formats_and_redaction(spark):
     assert [r[0] for r in found] == ["mail [EMAIL] now", None, "", "clean"]
 
 
+def test_other_spellings_of_rare_personal_data(spark):
+    """Ten addresses and ten phone numbers, made up for this test, among texts with other numbers."""
+    draw = random.Random(3)
+
+    def number(n):
+        return "".join(draw.choice("123456789") for _ in range(n))
+
+    plain = [f"{' '.join(sentence(i, 8))} in {1900 + i % 99}, {number(3)} of {number(5)} parts, order {number(8)}/{number(4)} {' '.join(sentence(-i, 5))}" for i in range(400)]
+    held = [f"{' '.join(sentence(i, 6))} {'n' * (i + 3)}.{number(2)}@host{i}.example or +1 {number(3)} {number(3)} {number(4)} {' '.join(sentence(i, 4))}" for i in range(10)]
+    model = personal_data.train(table(spark, plain + held))
+    long = "x" * 100
+    texts = ["write to ana.ruiz (at) site.example soon", f"write to {long} [at] site.example soon", "write to ana soon, order 12345678/1234", None, ""]
+    found = table(spark, texts).withColumn("s", personal_data.personal_spans(model)(F.col("text"))).orderBy("doc_id").collect()
+    assert [[(s["kind"], r["text"][s["start"]: s["end"]]) for s in r["s"]] for r in found] == [
+        [("email", "ana.ruiz (at) site.example")], [("email", f"{long} [at] site.example")], [], [], []]
+    assert not [s for r in table(spark, plain).select(personal_data.personal_spans(model)(F.col("text")).alias("s")).collect() for s in r["s"]]
+
+
 def test_license_names_and_notices(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
     texts = ["Under the MIT License. mit license", notice, "CC BY-NC 4.0", None, "", "license mit"]
