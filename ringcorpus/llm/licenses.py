@@ -1,10 +1,10 @@
 """Licence notices in texts, found with DataFrame functions only.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII, A to Z in lower case. Each
-notice below has a key phrase that must stand word for word, and is indexed under the rarest word of
+notice below has a key phrase that must stand word for word, and is indexed under the two rarest words of
 that phrase in the corpus at hand (highest inverse document frequency), so none is missed whatever other
-words differ. Where a text holds such a word, the notice is laid over the text at that position and the
-share of its words that stand in place is taken. Short names must match in full, longer notices in four
+words differ. Where a text holds both at their distance in the phrase, the notice is laid over the text there
+and the share of its words that stand in place is taken. Short names must match in full, longer notices in four
 fifths of their words; as words may be dropped or inserted, theirs may stand up to SHIFT words off.
 
 Null and empty texts have no words and no labels, and score 0. Repeated rows get equal results.
@@ -29,6 +29,11 @@ NOTICES = (
     ("mpl", "mozilla public license", "mozilla public license"),
     ("bsd", "bsd license", "bsd license"),
     ("isc", "isc license", "isc license"),
+    ("bsl", "boost software license", "boost software license"),
+    ("epl", "eclipse public license", "eclipse public license"),
+    ("cddl", "common development and distribution license", "common development and distribution license"),
+    ("eupl", "european union public licence", "european union public licence"),
+    ("gfdl", "gnu free documentation license", "gnu free documentation license"),
     ("cc0", "cc0 1 0", "cc0"),
     ("cc-by-nc", "cc by nc", "cc by nc"),
     ("cc-by-sa", "cc by sa", "cc by sa"),
@@ -40,52 +45,68 @@ NOTICES = (
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "source and binary forms"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "public domain"),
+    # Disclaimers, which also stand without the opening.
+    ("apache", "software distributed under the license is distributed on an as is basis without warranties or conditions of any kind", "on an as is basis"),
+    ("mit", "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement", "purpose and noninfringement"),
+    ("bsd", "any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed", "purpose are disclaimed"),
+    ("isc", "the software is provided as is and the author disclaims all warranties with regard to this software", "disclaims all warranties"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages", "will the authors be held liable"),
 )
+#: Licences named by lines such as "SPDX-License-Identifier: GPL-3.0-only": the first word of the identifier, or more where it takes more to tell.
+TAGGED = ("agpl", "apache", "bsd", "bsl", "cc0", "cc by", "cc by nc", "cc by nd", "cc by sa", "cddl", "epl", "eupl", "gfdl", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense", "zlib")
+TAG = "spdx license identifier "
 SHARE = 0.8
 #: As many words as the longest notice can lack.
 SHIFT = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def notices() -> list[tuple[str, str, str, bool]]:
+    """Label, words and key phrase of everything to look for, and whether it is a plain name."""
+    tags = [(name.replace(" ", "-"), TAG + name, TAG + name, False) for name in TAGGED]
+    return [(*n, n[1], True) for n in NAMES] + [(*n, False) for n in NOTICES] + tags
+
+
 def text_words(text: Column) -> Column:
     parts = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     return F.array_remove(parts, "")
 
 
 def word_counts(words: DataFrame) -> dict[str, int]:
-    """In how many texts each word of the notices stands; at most a few hundred rows."""
-    known = sorted({w for _, phrase, *_ in (*NAMES, *NOTICES) for w in phrase.split()})
+    """In how many texts each word of the key phrases stands; at most a few hundred rows."""
+    known = sorted({w for _, _, key, _ in notices() for w in key.split()})
     held = words.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, known)))).alias("word"))
     return {r[0]: r[1] for r in held.groupBy("word").count().collect()}
 
 
-def index(counts: dict[str, int]) -> Column:
-    """The notices as a literal array, each under the rarest word of its key phrase."""
-    entries = []
-    for name, phrase, key, base in [(*n, n[1], True) for n in NAMES] + [(*n, False) for n in NOTICES]:
-        words = phrase.split()
-        start = next(i for i in range(len(words)) if words[i:][: len(key.split())] == key.split())
-        at = min(range(start, start + len(key.split())), key=lambda i: (counts.get(words[i], 0), i))
+def index(counts: dict[str, int]) -> tuple[Column, list[str]]:
+    """The notices as a literal array, each under the two rarest words of its key phrase (one word twice, if it has no
+    other), and the rarest words of all."""
+    entries, rare = [], set()
+    for name, phrase, key, base in notices():
+        words, key_words = phrase.split(), key.split()
+        start = next(i for i in range(len(words)) if words[i:][: len(key_words)] == key_words)
+        at, other = (2 * sorted(range(start, start + len(key_words)), key=lambda i: (counts.get(words[i], 0), i))[:2])[:2]
         share, shift = (1.0, 0) if len(words) < 8 else (SHARE, SHIFT)
-        values = {"label": name, "rare": words[at], "at": at, "key_at": start, "share": share, "shift": shift, "base": base}
-        lists = {"phrase": words, "key": key.split()}
+        values = {"label": name, "rare": words[at], "at": at, "other": words[other], "gap": other - at, "key_at": start, "share": share, "shift": shift, "base": base}
+        lists = {"phrase": words, "key": key_words}
         entries.append(F.struct(*(F.lit(v).alias(k) for k, v in values.items()), *(F.array(*map(F.lit, v)).alias(k) for k, v in lists.items())))
-    return F.array(*entries)
+        rare.add(words[at])
+    return F.array(*entries), sorted(rare)
 
 
 def license_places(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words`` and ``places``: an array of (start, label, base, share), by start.
     ``base`` marks the plain names of licences."""
     words = docs.select(text_words(F.col(text)).alias("words"))
-    notices = index(word_counts(words))
+    known, rare = index(word_counts(words))
     found = docs.withColumn("_words", text_words(F.col(text)))
-    rare = F.array_distinct(F.transform(notices, lambda n: n["rare"]))
-    hits = F.filter(F.transform("_words", lambda w, i: F.when(F.array_contains(rare, w), F.struct(w.alias("word"), i.alias("at")))), lambda h: h.isNotNull())
-    found = found.withColumn("_hits", F.when(F.arrays_overlap("_words", rare), hits).otherwise(F.expr("array()")))
+    hits = F.filter(F.transform("_words", lambda w, i: F.when(w.isin(*rare), F.struct(w.alias("word"), i.alias("at")))), lambda h: h.isNotNull())
+    found = found.withColumn("_hits", F.when(F.arrays_overlap("_words", F.array(*map(F.lit, rare))), hits).otherwise(F.expr("array()")))
 
     def laid(hit: Column) -> Column:
         """The notices under a hit's word, laid over the text."""
-        here = F.filter(notices, lambda n: (n["rare"] == hit["word"]) & (n["at"] <= hit["at"] + n["shift"]) & (n["at"] - n["key_at"] <= hit["at"]))
+        here = F.filter(known, lambda n: (n["rare"] == hit["word"]) & (F.get("_words", hit["at"] + n["gap"]) == n["other"]) & (n["at"] <= hit["at"] + n["shift"]) & (n["at"] - n["key_at"] <= hit["at"]))
 
         def compared(n: Column) -> Column:
             start = hit["at"] - n["at"]

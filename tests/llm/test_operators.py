@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -155,6 +156,24 @@ def test_license_notices_with_other_words(spark):
         assert [[p["label"] for p in r["places"]] for r in found] == [["mit"]] * 3 + [[]]
 
 
+def test_license_disclaimers_and_tags(spark):
+    texts = ['THIS SOFTWARE IS PROVIDED BY THE REGENTS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.',
+             "x // SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: CC-BY-SA-4.0", "Eclipse Public License - v 2.0", "the license identifier of spdx, gpl", "purposes are disclaimed"]
+    found = licenses.license_places(table(spark, texts)).orderBy("doc_id").collect()
+    assert [sorted({p["label"] for p in r["places"]}) for r in found] == [["bsd"], ["gpl"], ["cc-by", "cc-by-sa"], ["epl"], [], []]
+
+
+def test_license_names_equal_plain_search(spark):
+    """Names of licences in random word orders, against a search at every place."""
+    draw = random.Random(5)
+    parts = ["gnu", "General", "public", "license", "apache", "License,", "cc", "BY", "mit", "é", "x-1"]
+    texts = [" ".join(draw.choice(parts) for _ in range(draw.randrange(60))) for _ in range(60)] + [None, "", "MIT License " * 400]
+    for row in licenses.license_places(table(spark, texts)).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (row["text"] or "").translate({c: c + 32 for c in range(65, 91)}))
+        want = [(i, label) for i in range(len(words)) for label, name in licenses.NAMES if words[i:][: len(name.split())] == name.split()]
+        assert [(p["start"], p["label"]) for p in row["places"] if p["base"]] == want and row["n_words"] == len(words)
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "cdefg"}
     draw = random.Random(0)
