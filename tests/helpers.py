@@ -9,7 +9,7 @@ import os
 import duckdb
 
 STORE_TABLES = ["raw_pages", "site_archive", "crawl_seeds", "robots_files", "html_messages", "clean_docs",
-                "athlete_profiles", "doc_chunks", "api_requests", "query_vectors"]
+                "athlete_profiles", "doc_chunks", "api_requests", "query_vectors", "page_receipts"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
