@@ -112,6 +112,14 @@ def test_nearest_vectors_equal_all_scores(spark):
     assert not found
 
 
+def test_each_repeated_row_is_a_candidate(spark):
+    """Row 2 stands twice and is found twice; row 50 asks once and does not find its own copy."""
+    rows = [(1, [1.0]), (2, [3.0]), (2, [3.0]), (3, [2.0]), (50, [1.0]), (50, [1.0])]
+    found = ball_tree.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0, k=3)
+    want = [(50, 1, 2, 3 * 256 * 256), (50, 2, 2, 3 * 256 * 256), (50, 3, 3, 2 * 256 * 256)]
+    assert sorted(map(tuple, found.collect())) == want
+
+
 def test_personal_data_formats_and_redaction(spark):
     text = "é a.b@c.example x@y 1.2.3.4 1.2.3.400, 4012888888881881, +1 (743) 555-3824, " + "9" * 5000
     spans = personal_data.certain_spans(text)
