@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, gated_network, language_kernel, language_model, licenses, personal_data, repeated_text, shingle_join, toxicity
+from ringcorpus.llm import ball_tree, byte_bpe, decontaminate, gated_network, id_filter, language_kernel, language_model, licenses, personal_data, repeated_text, shingle_join, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, component string"
 
@@ -258,3 +258,20 @@ def test_toxic_words_are_learned_from_texts_with_one_label_each(spark):
         toxic = {r["doc_id"]: r["score"] for r in found if r["doc_id"] % 4 == 0 and r["doc_id"] < 400 or r["doc_id"] > 401}
         assert min(toxic.values()) > max(r["score"] for r in found if r["doc_id"] not in toxic)
     assert toxicity.train(docs.limit(0), labels.limit(0), calibrates=F.lit(True))["chances"].max() == 0
+
+
+def test_id_filter_finds_all_ids_and_few_others(spark):
+    ids = spark.createDataFrame([(i * 7 - 50_000,) for i in range(20_000)] + [(None,)], "id long")
+    among = id_filter.maybe_among(ids)
+    assert ids.where(among(F.col("id"))).count() == 20_000
+    assert spark.range(1_000_000, 1_020_000).where(among(F.col("id"))).count() < 2_000
+
+
+def test_texts_without_similar_ones_are_not_moved(spark, capsys):
+    """Whole texts are filtered by id before they are dealt to the tasks that compare them."""
+    docs = table(spark, [" ".join(sentence(i, 400)) for i in range(30)] + [" ".join(sentence(7, 400))])
+    groups = spark.createDataFrame([(7, 7, 397), (30, 7, 397)], "id long, component long, n_shingles long")
+    links = shingle_join.compare(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), groups, 4, 85)
+    assert [sorted(r) for r in links.collect()] == [[7, 30]]
+    links.explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
