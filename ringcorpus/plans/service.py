@@ -168,10 +168,10 @@ def tiered_search(requests: DataFrame, vectors: DataFrame, docs: DataFrame, chun
         "req_id", F.lit("vector").alias("tier"), "rank", "score", "url", "chunk_id", "text")
     rest = requests.join(vectors.select("req_id"), "req_id", "left_anti")
     # Keyword hits are both returned and used to find the unanswered
-    # requests, so they are computed once.
-    text_hits = materialize(Q.text_search(rest, docs).select(
+    # requests. Their ranking is stored by the search, so no text is stored here.
+    text_hits = Q.text_search(rest, docs).select(
         "req_id", F.lit("text").alias("tier"), "rank", "score", "url",
-        F.lit(None).cast("int").alias("chunk_id"), "text"))
+        F.lit(None).cast("int").alias("chunk_id"), "text")
     unanswered = rest.join(text_hits.select("req_id").distinct(), "req_id", "left_anti")
     regex_hits = Q.regex_search(unanswered, docs, with_errors=False).select(
         "req_id", F.lit("regex").alias("tier"), "rank", "score", "url",
