@@ -94,3 +94,17 @@ def test_index_replaces_all_chunks_of_a_document(spark, scratch):
     assert {r.id for r in r3.collect()} == ids
     r4 = index.replace_documents(spark.createDataFrame([("u", "")], "url string, text string"), embed)
     assert sorted(r.url for r in r4.collect()) == ["keep"]
+
+
+def test_vectors_are_passed_on_after_each_call():
+    import pyarrow as pa
+
+    calls = []
+
+    def model(texts):
+        calls.append(len(texts))
+        return [[float(len(t)), 0.5] for t in texts]
+
+    found = C.vectors_by_call(model, 2, 3, 1, 0.0)(iter([pa.array(["a", None, "ccc", "dd"])]))
+    assert next(found).to_pylist() == [[1.0, 0.5], [0.0, 0.5], [3.0, 0.5]] and calls == [3]
+    assert [v.to_pylist() for v in found] == [[[2.0, 0.5]]] and calls == [3, 1]
