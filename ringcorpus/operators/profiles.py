@@ -23,6 +23,8 @@ PROFILE_TEXT_FIELDS = ["name", "nickname", "weight_class", "record", "stance", "
 
 # Positions are matched to request windows in blocks of this many profiles.
 POSITION_BLOCK = 1024
+# About how many listed profiles one share of a block's requests gives, and one task.
+SHARE_ROWS, TASK_ROWS = 1_000_000, 4_000_000
 
 
 def ordered_positions(df: DataFrame, order_col: str, pos_col: str = "pos", partitions: int | None = None) -> DataFrame:
@@ -51,7 +53,9 @@ def list_profiles(requests: DataFrame, profiles: DataFrame, default_limit: int =
     """req_id, pos, url, name for every listing request (limit 0 means no
     limit). Profiles are numbered once in url order; each request is expanded
     into the position blocks its window covers and equi-joined on the block,
-    so no request is paired with profiles outside its window's blocks."""
+    so no request is paired with profiles outside its window's blocks. The
+    requests of a block are dealt into shares, and tasks are as many as the
+    listed profiles need: requests without a limit list all of them."""
     profiles = profiles.select("url", "name")
     total = F.lit(profiles.count()).cast("long")
     numbered = ordered_positions(profiles, "url", "gpos")
@@ -67,7 +71,14 @@ def list_profiles(requests: DataFrame, profiles: DataFrame, default_limit: int =
         "req_id", "skip", "last",
         F.explode(F.sequence(F.floor(F.col("skip") / POSITION_BLOCK), F.floor((F.col("last") - 1) / POSITION_BLOCK))).alias("block"),
     )
-    hits = blocks.join(numbered, "block").filter((F.col("gpos") > F.col("skip")) & (F.col("gpos") <= F.col("last")))
+    shares = materialize(blocks.groupBy("block").agg(F.count("*").alias("requests")))
+    listed = (shares.agg(F.sum("requests")).first()[0] or 0) * POSITION_BLOCK
+    tasks = max(requests.sparkSession.sparkContext.defaultParallelism, -(-listed // TASK_ROWS))
+    shares = F.broadcast(shares.select("block", F.ceil(F.col("requests") * POSITION_BLOCK / SHARE_ROWS).alias("shares")))
+    blocks = blocks.join(shares, "block").withColumn("share", F.pmod(F.xxhash64("req_id"), F.col("shares"))).drop("shares")
+    numbered = numbered.join(shares, "block").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).drop("shares")
+    blocks, numbered = (x.repartition(tasks, "block", "share") for x in (blocks, numbered))
+    hits = blocks.join(numbered, ["block", "share"]).filter((F.col("gpos") > F.col("skip")) & (F.col("gpos") <= F.col("last")))
     return hits.select("req_id", (F.col("gpos") - F.col("skip")).cast("int").alias("pos"), "url", "name")
 
 

@@ -6,9 +6,10 @@ profile versions, on built pages and against the version history."""
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ringcorpus.operators import profiles as P
 
@@ -126,3 +127,14 @@ def test_weight_class_moves_match_the_version_history(spark, data_dir, scale):
     got = {tuple(r) for r in stores.weight_class_changes(spark, root)
            .select("url", "changed_at", "from_class", "to_class").collect()}
     assert got == want
+
+
+def test_unlimited_listings_are_dealt_over_tasks(spark, monkeypatch):
+    """Every request lists all profiles; no task lists them for all requests."""
+    monkeypatch.setattr(P, "SHARE_ROWS", 1024)
+    monkeypatch.setattr(P, "TASK_ROWS", 4096)
+    requests = spark.range(64).selectExpr("id as req_id", "0 as page_limit", "0 as page_skip")
+    profiles = spark.range(10).selectExpr("concat('u', id) as url", "concat('n', id) as name")
+    rows = P.list_profiles(requests, profiles).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.req_id, r.pos, r.url, r.name) for r in rows) == [(i, j + 1, f"u{j}", f"n{j}") for i in range(64) for j in range(10)]
+    assert max(Counter(r.task for r in rows).values()) < 320
