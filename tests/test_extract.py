@@ -37,3 +37,13 @@ def test_page_records_defaults(spark):
                                "url string, headers map<string,string>, status int, html string")
     got = {r.url: (r.title, r.fetched_at) for r in X.page_records(df).collect()}
     assert got == {"u": ("", ""), "v": (" T&x ", "D")}
+
+
+def test_results_of_a_large_batch_are_passed_on_in_parts():
+    import pyarrow as pa
+
+    from ringcorpus.functions import html, html_udfs
+
+    pages = pa.array(["<p>one</p>"] * html_udfs.PAGES + ["<p>last</p>", None])
+    parts = [p.to_pylist() for p in html_udfs.parsed_in_parts(html.clean_text, pa.string())([pages])]
+    assert parts == [["one"] * html_udfs.PAGES, ["last", ""]]
