@@ -45,3 +45,10 @@ def rows_of_duck(con, sql, columns):
         rec = dict(zip(names, row))
         out.append(tuple(_norm(rec[c]) for c in columns))
     return sorted(out, key=repr)
+
+
+def stored_bytes(spark) -> int:
+    """The size of all files in the session's shared folder."""
+    from ringcorpus.session import local_path, shared_dir
+
+    return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(local_path(shared_dir(spark))) for f in files)

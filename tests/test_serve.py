@@ -7,10 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
-
+from pyspark.sql import functions as F
 from ringcorpus.operators.answers import PROMPT_TEMPLATE
 from ringcorpus.operators.chunks import HashingEmbedder
+from ringcorpus.operators.serve import serve
 from ringcorpus.plans import service
+from tests.helpers import stored_bytes
 
 REQUESTS = "req_id long, route string, q string, k int"
 
@@ -90,3 +92,14 @@ def test_requests_without_documents_get_no_hits(spark, scratch):
     write_tables(spark, scratch, [(1, "/qa", "who", 3)], [])
     row = service.serve_requests(spark, scratch, out=f"{scratch}/out").first()
     assert row.hits == [] and row.answer == "I don't know."
+
+
+def test_passages_are_not_stored_for_each_request(spark, scratch):
+    """A text made up for this test, asked for by 5,000 requests."""
+    passage = " ".join(f"word{i}" for i in range(1000))
+    requests = spark.range(5000).selectExpr("id as req_id", "'word1 word2' as q", "1 as k", "false as asks")
+    chunks = spark.createDataFrame([("u", 0, passage)], "url string, chunk_id int, text string")
+    before = stored_bytes(spark)
+    found = serve(requests, chunks, f"{scratch}/calls")
+    assert found.where(F.col("hits")[0]["text"] == passage).count() == 5000
+    assert stored_bytes(spark) - before < 100 * len(passage)
