@@ -130,6 +130,20 @@ def test_personal_data_formats_and_redaction(spark):
     assert [r[0] for r in found] == ["mail [EMAIL] now", None, "", "clean"]
 
 
+def test_personal_data_is_learned_from_every_text(spark, monkeypatch):
+    """Numbers made up for this test, in more texts than fit into a sample; each proposal counts once, for the trees or for the threshold."""
+    texts = [f"call +1 743 555 {1000 + i % 7000} for order {i % 100}.{i % 9000}.{i % 77}.1" for i in range(35_000)]
+    blocks, fit = [], personal_data.boosting.fit
+    monkeypatch.setattr(personal_data.boosting, "fit", lambda rows: blocks.extend(rows.collect()) or fit(rows, trees=2))
+    personal_data.train(table(spark, texts))
+    want = [0] * len(personal_data.KINDS)
+    for text in texts:
+        for kind, label, _ in personal_data.examples(text):
+            want[kind] += label != personal_data.RESPELLED
+    found = [sum(int((b.fitted + b.held).sum()) for b in blocks if b.kind == kind) for kind in range(len(want))]
+    assert found[1] == want[1] > 30_000 and found[3] == want[3] > 30_000
+
+
 def test_other_spellings_of_rare_personal_data(spark):
     """Ten addresses and ten phone numbers, made up for this test, among texts with other numbers."""
     draw = random.Random(3)

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+
 from ringcorpus.operators.answers import PROMPT_TEMPLATE
 from ringcorpus.operators.chunks import HashingEmbedder
 from ringcorpus.operators.serve import serve
